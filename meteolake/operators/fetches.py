@@ -80,10 +80,15 @@ def snap_drift(summary: DataFrame, responses: DataFrame, locations: DataFrame) -
     )
 
 
+def normalised_name_keep_case(name) -> Column:
+    """Name trimmed of surrounding white space (Unicode), case kept."""
+    c = F.col(name) if isinstance(name, str) else name
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalised_name(name) -> Column:
     """Name trimmed of surrounding white space and lower-cased by Unicode rules."""
-    c = F.col(name) if isinstance(name, str) else name
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.lower(normalised_name_keep_case(name))
 
 
 def registry_duplicates(locations: DataFrame) -> DataFrame:

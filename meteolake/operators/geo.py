@@ -102,11 +102,12 @@ def nearest_within(
 SEARCH_RADII_KM = (2.0, 10.0, 50.0, 250.0, 1250.0, 6000.0, math.pi * EARTH_RADIUS_KM + 1.0)
 
 
-def nearest_other(spark: SparkSession, coords: DataFrame, radii=SEARCH_RADII_KM) -> DataFrame:
-    """Nearest other coordinate for every distinct coordinate, exactly.
+def nearest_other(spark: SparkSession, probes: DataFrame, coords: DataFrame, radii=SEARCH_RADII_KM) -> DataFrame:
+    """Nearest other coordinate for every probe coordinate, exactly.
 
     ``coords`` has columns rep_id (the smallest place id at that coordinate),
-    latitude, longitude; rows are distinct coordinates. Each round searches
+    latitude, longitude; rows are distinct coordinates. ``probes`` is a subset
+    of ``coords`` with the same columns. Each round searches
     the still unresolved points within a growing radius and accepts a
     neighbour only when it lies within that radius, which makes the answer
     exact; later rounds touch only the few isolated points left. Rounds are
@@ -116,7 +117,7 @@ def nearest_other(spark: SparkSession, coords: DataFrame, radii=SEARCH_RADII_KM)
     cands = coords.select(
         F.col("rep_id").alias("c_id"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon")
     )
-    pending = coords
+    pending = probes
     found = []
     for km in radii:
         pairs = pairs_within(pending, cands, km, ("latitude", "longitude"), ("c_lat", "c_lon"))

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.feeds import DAILY, HOURLY, PERCENT_MEASURES
-from meteolake.functions.columns import day_label, minute_timestamp, percent_to_fraction
+from meteolake.functions.columns import (
+    clock_time,
+    day_label,
+    duration_hms,
+    iso_date,
+    minute_timestamp,
+    percent_to_fraction,
+)
 from meteolake.operators import envelopes, messages
 from meteolake.session import pin_utc, read_table
 
@@ -74,6 +81,23 @@ def curated_hourly_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def curated_daily_rows(rows: DataFrame) -> DataFrame:
+    """Unnested daily rows typed and formatted as the daily table holds them."""
+    return rows.select(
+        "id",
+        F.col("date").alias("date_text"),
+        iso_date(F.col("date")).alias("date_ts"),
+        "latitude",
+        "longitude",
+        "timezone",
+        "timezone_abbreviation",
+        clock_time(minute_timestamp(F.col("sunrise"))).alias("sunrise_time"),
+        clock_time(minute_timestamp(F.col("sunset"))).alias("sunset_time"),
+        "sunshine_duration",
+        duration_hms(F.col("sunshine_duration")).alias("sunshine_duration_time"),
+    )
+
+
 def load_responses_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved fetches straight to curated hourly rows, without topics."""
     pin_utc(spark)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meteolake.feeds import TOPIC_FRAME_SCHEMA
 
 
-def _stream_path(path: str) -> str:
+def stream_path(path: str) -> str:
     """File streams need a folder or a glob; a single stored file becomes a glob."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
@@ -40,7 +40,7 @@ def stream_topic_frame(
     reader = spark.readStream.schema(TOPIC_FRAME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    frame = reader.parquet(_stream_path(path))
+    frame = reader.parquet(stream_path(path))
     if topics:
         frame = frame.where(F.col("topic").isin(*topics))
     return frame
