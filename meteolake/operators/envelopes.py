@@ -87,11 +87,14 @@ def unnest(parsed: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ("response
     """
     e = F.col("env")
     section = e[feed.section]
+    # The outer form plus a filter on pos keeps one row per axis entry without
+    # letting the optimizer infer a non-empty-array filter that would parse
+    # the body a second time.
     exploded = parsed.select(
         *keep,
         "env",
-        F.posexplode(section["time"]).alias("pos", "_slot"),
-    )
+        F.posexplode_outer(section["time"]).alias("pos", "_slot"),
+    ).where(F.col("pos").isNotNull())
     measures = []
     for m in feed.measures:
         element = F.get(section[m], F.col("pos"))
