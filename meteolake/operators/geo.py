@@ -164,3 +164,43 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         if changed.isEmpty():
             break
     return labels
+
+
+def temperature_correlation(latest: DataFrame, km: float = 50.0, min_slots: int = 24) -> DataFrame:
+    """Pearson correlation of temperature for place pairs less than ``km`` apart.
+
+    Places are distinct (latitude, longitude) of the current view; pairs come
+    from the grid join, ordered so the smaller place comes first. Each pair
+    joins the two places' slots on time_ts; pairs sharing fewer than
+    ``min_slots`` slots with both temperatures are dropped. The correlation
+    is NULL when either side has no variance.
+    """
+    temps = latest.where(F.col("temperature_2m").isNotNull()).select(
+        "latitude", "longitude", "time_ts", "temperature_2m"
+    )
+    placed = temps.select("latitude", "longitude").distinct()
+    pairs = pairs_within(
+        placed.select(F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1")),
+        placed.select(F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")),
+        km, ("lat1", "lon1"), ("lat2", "lon2"), strict=True,
+    )
+    ordered = pairs.where(F.struct("lat1", "lon1") < F.struct("lat2", "lon2")).select("lat1", "lon1", "lat2", "lon2")
+    left = temps.select(
+        F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"), "time_ts", F.col("temperature_2m").alias("t1")
+    )
+    right = temps.select(
+        F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), "time_ts", F.col("temperature_2m").alias("t2")
+    )
+    joined = ordered.join(left, ["lat1", "lon1"]).join(right, ["lat2", "lon2", "time_ts"])
+    agg = joined.groupBy("lat1", "lon1", "lat2", "lon2").agg(
+        F.count(F.lit(1)).alias("common_slots"),
+        F.covar_pop("t1", "t2").alias("_cov"),
+        F.var_pop("t1").alias("_v1"),
+        F.var_pop("t2").alias("_v2"),
+    )
+    # Pearson's r, guarded: the built-in corr raises on zero variance under ANSI mode.
+    positive = (F.col("_v1") > 0) & (F.col("_v2") > 0)
+    corr = F.when(positive, F.col("_cov") / F.sqrt(F.col("_v1") * F.col("_v2")))
+    return agg.where(F.col("common_slots") >= min_slots).select(
+        "lat1", "lon1", "lat2", "lon2", "common_slots", corr.alias("corr")
+    )

@@ -167,27 +167,7 @@ def cross_location_correlation(spark: SparkSession, data_dir: str, km: float = 5
     """Temperature correlation of place pairs less than ``km`` apart sharing enough slots."""
     pin_utc(spark)
     latest = L.latest_per_slot(read_table(spark, data_dir, "hourly_forecasts"))
-    temps = latest.where(F.col("temperature_2m").isNotNull()).select("latitude", "longitude", "time_ts", "temperature_2m")
-    places = temps.select("latitude", "longitude").distinct()
-    other = places.select(F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"))
-    pairs = geo.pairs_within(
-        places.withColumnRenamed("latitude", "lat1").withColumnRenamed("longitude", "lon1"),
-        other, km, ("lat1", "lon1"), ("lat2", "lon2"), strict=True,
-    )
-    ordered = pairs.where(F.struct("lat1", "lon1") < F.struct("lat2", "lon2")).select("lat1", "lon1", "lat2", "lon2")
-    left = temps.select(F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1"), "time_ts", F.col("temperature_2m").alias("t1"))
-    right = temps.select(F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), "time_ts", F.col("temperature_2m").alias("t2"))
-    joined = ordered.join(left, ["lat1", "lon1"]).join(right, ["lat2", "lon2", "time_ts"])
-    agg = joined.groupBy("lat1", "lon1", "lat2", "lon2").agg(
-        F.count(F.lit(1)).alias("common_slots"),
-        F.corr("t1", "t2").alias("_corr"),
-        F.var_pop("t1").alias("_v1"),
-        F.var_pop("t2").alias("_v2"),
-    )
-    corr = F.when((F.col("_v1") > 0) & (F.col("_v2") > 0), F.col("_corr"))
-    return agg.where(F.col("common_slots") >= min_slots).select(
-        "lat1", "lon1", "lat2", "lon2", "common_slots", corr.alias("corr")
-    )
+    return geo.temperature_correlation(latest, km, min_slots)
 
 
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
