@@ -173,3 +173,20 @@ TOPIC_FRAME_SCHEMA = T.StructType(
         T.StructField("value", T.BinaryType()),
     ]
 )
+
+
+def conform(df, feed: str):
+    """Keep exactly the columns of a feed's table, in order and type.
+
+    Extra columns are dropped and missing ones become NULL, the way a
+    warehouse insert with an allow-list of columns behaves.
+    """
+    from pyspark.sql import functions as F
+
+    schema = TABLE_SCHEMAS[feed]
+    present = set(df.columns)
+    cols = [
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)

@@ -159,3 +159,35 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dl = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+# An IANA region name such as Europe/Paris, Etc/GMT+2 or UTC (no raw offsets).
+IANA_ZONE_PATTERN = r"^[A-Za-z]+(/[A-Za-z0-9_+-]+)*$"
+
+
+def known_zone(zone) -> Column:
+    """True when ``zone`` is an IANA zone name the JVM knows, matched exactly."""
+    z = _col(zone)
+    return z.rlike(IANA_ZONE_PATTERN) & F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), z).isNotNull()
+
+
+def wall_clock_to_instant(ts, zone) -> Column:
+    """The instant at which the wall clock of ``zone`` shows ``ts`` (a timestamp_ntz).
+
+    A time skipped by a clock change is read with the offset in force before
+    the change; a time that occurs twice takes the earlier instant. NULL
+    input or an unknown zone gives NULL. The result does not depend on the
+    session zone.
+    """
+    t, z = _col(ts), _col(zone)
+    utc_wall = F.convert_timezone(z, F.lit("UTC"), t)
+    instant = F.make_timestamp(
+        F.year(utc_wall),
+        F.month(utc_wall),
+        F.dayofmonth(utc_wall),
+        F.hour(utc_wall),
+        F.minute(utc_wall),
+        F.date_part(F.lit("SECOND"), utc_wall),
+        F.lit("UTC"),
+    )
+    return F.when(t.isNotNull() & z.isNotNull() & known_zone(z), instant)

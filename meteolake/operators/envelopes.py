@@ -129,3 +129,8 @@ def with_natural_id(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     return rows.withColumn(
         "id", natural_id(feed.name, F.col("latitude"), F.col("longitude"), F.col(feed.time_field))
     )
+
+
+def with_random_id(rows: DataFrame) -> DataFrame:
+    """Add a random version 4 UUID as ``id`` (a rerun then looks like new data)."""
+    return rows.withColumn("id", F.expr("uuid()"))

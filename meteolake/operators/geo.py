@@ -99,7 +99,7 @@ def nearest_within(
 
 # Radii tried in turn when searching the nearest neighbour without a limit;
 # the last one spans the whole sphere.
-SEARCH_RADII_KM = (2.0, 10.0, 50.0, 250.0, 1250.0, 6000.0, math.pi * EARTH_RADIUS_KM + 1.0)
+SEARCH_RADII_KM = (5.0, 100.0, 2000.0, math.pi * EARTH_RADIUS_KM + 1.0)
 
 
 def nearest_other(spark: SparkSession, probes: DataFrame, coords: DataFrame, radii=SEARCH_RADII_KM) -> DataFrame:
@@ -110,8 +110,9 @@ def nearest_other(spark: SparkSession, probes: DataFrame, coords: DataFrame, rad
     of ``coords`` with the same columns. Each round searches
     the still unresolved points within a growing radius and accepts a
     neighbour only when it lies within that radius, which makes the answer
-    exact; later rounds touch only the few isolated points left. Rounds are
-    checkpointed to the shared checkpoint folder, so lineage stays short.
+    exact; later rounds touch only the few isolated points left. The set of
+    pending points is checkpointed to the shared checkpoint folder after each
+    round, so lineage stays short and no round is recomputed.
     Output: rep_id, nearest_id, distance_km.
     """
     cands = coords.select(
@@ -125,7 +126,7 @@ def nearest_other(spark: SparkSession, probes: DataFrame, coords: DataFrame, rad
         best = pairs.groupBy("rep_id").agg(F.min(F.struct("distance_km", "c_id")).alias("_b"))
         resolved = best.where(F.col("_b.distance_km") <= F.lit(km)).select(
             "rep_id", F.col("_b.c_id").alias("nearest_id"), F.col("_b.distance_km").alias("distance_km")
-        ).checkpoint()
+        )
         found.append(resolved)
         pending = pending.join(resolved.select("rep_id"), "rep_id", "left_anti").checkpoint()
         if pending.isEmpty():

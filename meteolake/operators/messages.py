@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from meteolake.feeds import (
     DAILY,
     HOURLY,
-    METADATA_FIELDS,
     PERCENT_MEASURES,
     FeedSpec,
     message_schema,
@@ -127,19 +126,13 @@ def curated_columns(feed: FeedSpec, strict: bool = False) -> list[Column]:
     return cols
 
 
-def curate(messages: DataFrame, feed: FeedSpec, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted records of one feed as rows of its curated table.
-
-    ``keep`` names input columns (for example offsets or publish time) to
-    carry beside the table columns.
-    """
-    decoded = decode(messages, feed)
+def accepted_rows(decoded: DataFrame, feed: FeedSpec, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Loadable decoded records as rows of the feed's table (plus ``keep`` columns)."""
     return decoded.where(F.col("_reason").isNull()).select(*keep, *curated_columns(feed, strict))
 
 
-def rejects(messages: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Records of one feed that cannot be loaded, with reason and payload."""
-    decoded = decode(messages, feed)
+def rejected_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded records that cannot be loaded, with reason and payload text."""
     return decoded.where(F.col("_reason").isNotNull()).select(
         "topic",
         "partition",
@@ -149,22 +142,18 @@ def rejects(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def split_curated(messages: DataFrame, feed: FeedSpec, strict: bool = False, keep: tuple[str, ...] = ()):
-    """Decode once and return ``(decoded, accepted, rejected)`` views of it.
+def curate(messages: DataFrame, feed: FeedSpec, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted records of one feed as rows of its curated table.
 
-    Persist ``decoded`` when both outputs are written, so the source is read
-    and parsed only once.
+    ``keep`` names input columns (for example offsets or publish time) to
+    carry beside the table columns.
     """
-    decoded = decode(messages, feed)
-    accepted = decoded.where(F.col("_reason").isNull()).select(*keep, *curated_columns(feed, strict))
-    rejected = decoded.where(F.col("_reason").isNotNull()).select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("_reason").alias("reason"),
-        F.col("value").cast("string").alias("payload"),
-    )
-    return decoded, accepted, rejected
+    return accepted_rows(decode(messages, feed), feed, strict, keep)
+
+
+def rejects(messages: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Records of one feed that cannot be loaded, with reason and payload."""
+    return rejected_rows(decode(messages, feed))
 
 
 def feed_messages(topic_frame: DataFrame, feed: FeedSpec) -> DataFrame:
@@ -181,16 +170,3 @@ def curate_daily(topic_frame: DataFrame, strict: bool = False) -> DataFrame:
     """Daily topic records as rows of the 11-column daily table."""
     return curate(feed_messages(topic_frame, DAILY), DAILY, strict)
 
-
-__all__ = [
-    "METADATA_FIELDS",
-    "REJECT_REASONS",
-    "curate",
-    "curate_daily",
-    "curate_hourly",
-    "decode",
-    "feed_messages",
-    "rejects",
-    "split_curated",
-    "to_messages",
-]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.feeds import DAILY_TABLE_SCHEMA, HOURLY_TABLE_SCHEMA
-from meteolake.functions.columns import utc_date
+from meteolake.functions.columns import utc_date, wall_clock_to_instant
 from meteolake.operators import latest as L
 from meteolake.operators import quality as Q
 from meteolake.operators import timeseries as TS
@@ -508,3 +508,11 @@ FROM hourly_forecasts"""
 def export_iso_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hourly rows with ISO timestamp and date texts."""
     return Q.export_iso_rows(_hourly(spark, data_dir))
+
+
+def local_to_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored hourly row with the true UTC instant of its wall-clock slot."""
+    hourly = _hourly(spark, data_dir)
+    return hourly.select(
+        "id", "time_ts", "timezone", wall_clock_to_instant("time_ts", "timezone").alias("utc_ts")
+    )

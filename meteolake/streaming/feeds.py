@@ -63,11 +63,8 @@ def batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            accepted = decoded.where(F.col("_reason").isNull()).select(*messages.curated_columns(feed))
-            rejected = decoded.where(F.col("_reason").isNotNull()).select(
-                "topic", "partition", "offset", F.col("_reason").alias("reason"),
-                F.col("value").cast("string").alias("payload"),
-            )
+            accepted = messages.accepted_rows(decoded, feed)
+            rejected = messages.rejected_rows(decoded)
             written = Observation(f"{feed.name}_rows_{batch_id}")
             refused = Observation(f"{feed.name}_rejects_{batch_id}")
             rows_out = with_storage_columns(accepted, feed.name, load_id, batch_id).observe(

@@ -8,8 +8,6 @@ the current table is the newest entry per key.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,38 +47,55 @@ def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-_DEDUPE_KEEP = dt.timedelta(hours=1)
+_DEDUPE_KEEP = pd.Timedelta(hours=1)
+DEDUPE_BUCKETS = 256
+
 
+def _dedupe_bucket(key, frames, state):
+    """Apply the keep rule to one hash bucket of ids.
 
-def _dedupe_group(key, frames, state):
-    """Keep a record unless a kept record of the same id is at most an hour older."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    State holds, for every id of the bucket kept within the last hour of
+    event time, its last kept publish time. Records are taken in (timestamp,
+    partition, offset) order; a record is dropped when its id was kept at
+    most an hour before it. Ids seen once in the batch and absent from state
+    are kept without a Python loop; entries an hour behind the watermark are
+    pruned, so state is bounded by an hour of distinct ids.
+    """
     pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-    last = state.get[0] if state.exists else None
-    keep = []
-    for ts in pdf["timestamp"]:
-        ts = pd.Timestamp(ts)
-        if last is None or ts - pd.Timestamp(last) > _DEDUPE_KEEP:
-            keep.append(True)
-            last = ts
-        else:
-            keep.append(False)
-    state.update((pd.Timestamp(last).to_pydatetime(),))
-    state.setTimeoutTimestamp(int((pd.Timestamp(last) + _DEDUPE_KEEP).timestamp() * 1000) + 1)
-    kept = pdf[keep]
+    if state.exists:
+        ids, times = state.get
+        last = dict(zip(ids, pd.to_datetime(list(times))))
+    else:
+        last = {}
+    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    stamps = pd.to_datetime(pdf["timestamp"])
+    repeated = pdf["id"].duplicated(keep=False) | pdf["id"].isin(last.keys())
+    keep = ~repeated
+    for i in pdf.index[repeated]:
+        rid, ts = pdf.at[i, "id"], stamps.iat[i]
+        prev = last.get(rid)
+        if prev is None or ts - prev > _DEDUPE_KEEP:
+            keep.iat[i] = True
+            last[rid] = ts
+    for i in pdf.index[~repeated]:
+        last[pdf.at[i, "id"]] = stamps.iat[i]
+    watermark_ms = state.getCurrentWatermarkMs()
+    if watermark_ms > 0:
+        horizon = pd.Timestamp(watermark_ms, unit="ms") - _DEDUPE_KEEP
+        last = {k: v for k, v in last.items() if v >= horizon}
+    state.update((list(last.keys()), [v.to_pydatetime() for v in last.values()]))
+    kept = pdf[keep.to_numpy()].drop(columns=["_bucket"])
     if len(kept):
         yield kept
 
 
-def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes", buckets: int = DEDUPE_BUCKETS) -> DataFrame:
     """Drop hourly records whose id was kept within the previous hour of publish time.
 
     ``curated`` carries the table columns plus timestamp, partition and offset.
-    Per-id state holds the last kept publish time and expires one hour after
-    it (event-time timeout driven by the watermark), so state stays bounded.
+    State is keyed by a hash bucket of the id rather than by the id itself,
+    so each micro-batch makes one Arrow-batched Python call per bucket
+    instead of one per record; within a bucket the rule is applied per id.
     """
     out_schema = T.StructType(
         list(HOURLY_TABLE_SCHEMA.fields)
@@ -91,17 +106,17 @@ def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes") -> DataFrame:
         ]
     )
     cols = [f.name for f in out_schema.fields]
+    state_schema = T.StructType(
+        [
+            T.StructField("ids", T.ArrayType(T.StringType())),
+            T.StructField("last_kept", T.ArrayType(T.TimestampType())),
+        ]
+    )
+    bucketed = curated.select(*cols, F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket"))
     return (
-        curated.select(*cols)
-        .withWatermark("timestamp", lateness)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _dedupe_group,
-            out_schema,
-            T.StructType([T.StructField("last_kept", T.TimestampType())]),
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        bucketed.withWatermark("timestamp", lateness)
+        .groupBy("_bucket")
+        .applyInPandasWithState(_dedupe_bucket, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
     )
 
 

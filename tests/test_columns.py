@@ -95,3 +95,33 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(C.utc_date("ts").alias("d")).first().d == dt.date(2026, 4, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wall_clock_to_instant(spark):
+    from zoneinfo import ZoneInfo
+
+    rows = [
+        ("2025-03-30 02:30:00", "Europe/Paris"),
+        ("2025-10-26 02:30:00", "Europe/Paris"),
+        ("2026-04-01 12:00:00", "America/New_York"),
+        ("2026-04-01 12:00:00", "Asia/Kolkata"),
+        ("2026-04-01 12:00:00", "europe/paris"),
+        ("2026-04-01 12:00:00", "GMT+2"),
+        ("2026-04-01 12:00:00", "Mars/Base"),
+        ("2026-04-01 12:00:00", None),
+        (None, "Europe/Paris"),
+    ]
+    df = spark.createDataFrame(rows, "t string, tz string").selectExpr("CAST(t AS timestamp_ntz) AS t", "tz")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = [r.u for r in df.select(C.wall_clock_to_instant("t", "tz").alias("u")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for (t, tz), u in zip(rows, got):
+        if t is None or tz not in ("Europe/Paris", "America/New_York", "Asia/Kolkata"):
+            assert u is None
+            continue
+        # fold=0: a skipped time uses the offset before the change, a repeated time the earlier instant.
+        local = dt.datetime.fromisoformat(t).replace(tzinfo=ZoneInfo(tz), fold=0)
+        want = local.astimezone(dt.timezone.utc)
+        assert u.astimezone(dt.timezone.utc) == want

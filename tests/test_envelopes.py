@@ -119,4 +119,44 @@ def test_unnest_plan_has_no_shuffle(spark):
     plan = curated_hourly_rows(envelopes.with_natural_id(envelopes.unnest_hourly(responses(spark)), HOURLY))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in text and "Python" not in text
-    assert F.col("id") is not None
+
+
+def test_random_ids_and_conform(spark):
+    rows = envelopes.with_random_id(envelopes.unnest_hourly(responses(spark)))
+    ids = [r.id for r in rows.collect()]
+    assert len(set(ids)) == len(ids) and all(len(i) == 36 for i in ids)
+    from meteolake.feeds import HOURLY_TABLE_SCHEMA, conform
+
+    shaped = conform(rows.withColumn("extra", F.lit(1)), "hourly")
+    assert [(f.name, f.dataType) for f in shaped.schema.fields] == [
+        (f.name, f.dataType) for f in HOURLY_TABLE_SCHEMA.fields
+    ]
+    assert shaped.where("time_text IS NOT NULL").count() == 0
+
+
+def test_ingest_once_with_a_made_up_service(spark, tmp_path):
+    from meteolake.plans.ingest import ingest_once
+
+    locations = spark.createDataFrame(
+        [(1, 45.75, 4.85, "m1", 1, True), (2, 10.0, 10.0, "m1", 1, True), (3, 95.0, 0.0, "m1", 1, True),
+         (4, 1.0, 1.0, "m1", 1, False)],
+        "location_id bigint, latitude double, longitude double, model string, forecast_days int, active boolean",
+    )
+
+    def service(request):
+        # Made-up service: place 1 answers with the golden body, place 2 times out.
+        if request["location_id"] == 1:
+            return 200, json.dumps(GOLDEN), None
+        return None, None, "timed out"
+
+    saved = ingest_once(
+        spark, locations, str(tmp_path / "responses"), "https://forecast.example.invalid/v1/forecast",
+        fetcher=service, topic_path=str(tmp_path / "topic"), run_date=dt.date(2026, 4, 1),
+    )
+    got = {r.location_id: (r.http_status, r.error) for r in saved.collect()}
+    assert got == {1: (200, None), 2: (None, "timed out")}
+    topic = spark.read.parquet(str(tmp_path / "topic"))
+    counts = dict(topic.groupBy("topic").count().collect())
+    assert counts == {"weather_hourly": 2, "weather_daily": 1}
+    curated = messages.curate_hourly(topic)
+    assert curated.count() == 2 and curated.where("relative_humidity_2m = 0.8").count() == 1

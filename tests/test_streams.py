@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.feeds import HOURLY, TOPIC_FRAME_SCHEMA
+from meteolake.feeds import HOURLY, HOURLY_TABLE_SCHEMA, TOPIC_FRAME_SCHEMA
 from meteolake.functions.columns import utc_hour_start
 from meteolake.operators import messages
 from meteolake.plans import pipeline, streams
@@ -16,6 +16,9 @@ from meteolake.streaming.feeds import feed_paths, start_feed
 from meteolake.streaming.stateful import latest_published
 
 
+HOURLY_COLUMNS = [f.name for f in HOURLY_TABLE_SCHEMA.fields]
+
+
 def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -122,3 +125,32 @@ def test_upsert_latest_equals_batch(spark, sf001):
 
 def test_responses_stream_equals_direct_load(spark, sf001):
     assert same_rows(streams.stream_responses_to_tables(spark, sf001), pipeline.load_responses_direct(spark, sf001))
+
+
+def test_dedupe_state_across_micro_batches(spark, sf001, tmp_path):
+    from meteolake.sources.topics import publish_to_folder
+    from meteolake.streaming.stateful import dedupe_ids
+
+    topic = str(tmp_path / "topic")
+    frame = read_table(spark, sf001, "topic_messages").where(F.col("topic") == HOURLY.topic)
+    publish_to_folder(frame.repartitionByRange(5, "timestamp", "partition", "offset"), topic)
+    source = stream_topic_frame(spark, topic, (HOURLY.topic,), max_files_per_trigger=1)
+    curated = messages.curate(source, HOURLY, keep=("timestamp", "partition", "offset"))
+    out = str(tmp_path / "kept")
+    q = (
+        dedupe_ids(curated).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 5
+    kept = spark.read.parquet(out).select(*HOURLY_COLUMNS)
+    rows = messages.curate(frame, HOURLY, keep=("timestamp", "partition", "offset")).collect()
+    rows.sort(key=lambda r: (r.timestamp, r.partition, r.offset))
+    last, want = {}, []
+    for r in rows:
+        prev = last.get(r.id)
+        if prev is None or r.timestamp - prev > dt.timedelta(hours=1):
+            last[r.id] = r.timestamp
+            want.append(tuple(r[c] for c in HOURLY_COLUMNS))
+    assert same_rows(kept, spark.createDataFrame(want, kept.schema))
+
