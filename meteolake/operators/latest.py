@@ -36,14 +36,17 @@ def non_null_keys(df: DataFrame, keys) -> DataFrame:
     return df.where(cond)
 
 
-def pick_newest(df: DataFrame, keys, order: Column, count_as: str | None = None) -> DataFrame:
+def pick_newest(df: DataFrame, keys, order: Column, count_as: str | None = None, columns=None) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` is smallest.
 
     Rows with a NULL key part are left out. ``count_as`` adds the number of
-    rows of each key, repeats included.
+    rows of each key, repeats included. ``columns`` limits the carried
+    columns (default: all); naming only what a report needs keeps the scan
+    and the shuffle narrow, since fields inside the aggregate are not pruned.
     """
     keys = list(keys)
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    carried = [c for c in (columns or df.columns) if c not in keys]
+    payload = F.struct(*[F.col(c) for c in carried])
     aggs = [F.min_by(payload, order).alias("_row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
@@ -52,14 +55,14 @@ def pick_newest(df: DataFrame, keys, order: Column, count_as: str | None = None)
     return picked.select(*keys, "_row.*", *extra)
 
 
-def latest_per_slot(hourly: DataFrame) -> DataFrame:
+def latest_per_slot(hourly: DataFrame, columns=None) -> DataFrame:
     """Per (latitude, longitude, time_ts): the most recently loaded stored row.
 
     Ties go to the highest batch_id, then the smallest id. ``versions``
-    counts the slot's stored rows, repeats included. All stored columns of
-    the chosen row are kept.
+    counts the slot's stored rows, repeats included. ``columns`` names the
+    stored columns to keep from the chosen row (default: all).
     """
-    return pick_newest(hourly, SLOT_KEY, newest_first(), count_as="versions")
+    return pick_newest(hourly, SLOT_KEY, newest_first(), count_as="versions", columns=columns)
 
 
 LATEST_COLUMNS = (
@@ -79,6 +82,6 @@ LATEST_COLUMNS = (
 )
 
 
-def latest_daily_per_place_date(daily: DataFrame) -> DataFrame:
+def latest_daily_per_place_date(daily: DataFrame, columns=None) -> DataFrame:
     """Per (latitude, longitude, date_ts): the most recently loaded daily row."""
-    return pick_newest(daily, ("latitude", "longitude", "date_ts"), newest_first())
+    return pick_newest(daily, ("latitude", "longitude", "date_ts"), newest_first(), columns=columns)

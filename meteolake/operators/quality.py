@@ -112,7 +112,7 @@ def clock_seconds(text) -> Column:
 
 def daylight_vs_sunshine(daily: DataFrame) -> DataFrame:
     """Daylight length and sunshine share per place and date, from the newest daily row."""
-    chosen = latest_daily_per_place_date(daily)
+    chosen = latest_daily_per_place_date(daily, ["sunrise_time", "sunset_time", "sunshine_duration"])
     daylight = clock_seconds("sunset_time") - clock_seconds("sunrise_time")
     with_len = chosen.select(*PLACE, "date_ts", daylight.alias("daylight_s"), "sunshine_duration")
     share = F.when(

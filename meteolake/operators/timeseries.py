@@ -34,11 +34,10 @@ def day_of(ts: str = "time_ts") -> Column:
 
 
 def place_day_summary(latest: DataFrame) -> DataFrame:
-    """One row per place and day of the newest slots: temperature and weather summary.
+    """Temperature range and mean, temperature hours, rain total and slots per place and day.
 
-    Columns: t_min, t_max, t_mean, hours (slots with a temperature),
-    precipitation_sum, humidity_mean, cloud_mean, pressure_mean, wind_max and
-    slots. Every aggregate ignores NULLs and is NULL when all inputs are.
+    Needs temperature_2m and precipitation. Every aggregate ignores NULLs and
+    is NULL when all its inputs are.
     """
     return latest.groupBy(*PLACE, day_of().alias("day")).agg(
         F.min("temperature_2m").alias("t_min"),
@@ -46,23 +45,29 @@ def place_day_summary(latest: DataFrame) -> DataFrame:
         F.avg("temperature_2m").alias("t_mean"),
         F.count("temperature_2m").alias("hours"),
         F.sum("precipitation").alias("precipitation_sum"),
-        F.avg("relative_humidity_2m").alias("humidity_mean"),
-        F.avg("cloud_cover").alias("cloud_mean"),
-        F.avg("surface_pressure").alias("pressure_mean"),
-        F.max("wind_speed_10m").alias("wind_max"),
         F.count(F.lit(1)).alias("slots"),
     )
 
 
 def daily_temperature_stats(latest: DataFrame) -> DataFrame:
-    summary = place_day_summary(latest)
-    return summary.select(*PLACE, "day", "t_min", "t_max", "t_mean", "hours")
+    """Daily minimum, maximum and mean temperature and temperature hours per place."""
+    return latest.groupBy(*PLACE, day_of().alias("day")).agg(
+        F.min("temperature_2m").alias("t_min"),
+        F.max("temperature_2m").alias("t_max"),
+        F.avg("temperature_2m").alias("t_mean"),
+        F.count("temperature_2m").alias("hours"),
+    )
 
 
 def hourly_to_daily_rollup(latest: DataFrame) -> DataFrame:
-    summary = place_day_summary(latest)
-    return summary.select(
-        *PLACE, "day", "precipitation_sum", "humidity_mean", "cloud_mean", "pressure_mean", "wind_max", "slots"
+    """Daily rain total, mean humidity, cloud and pressure, and strongest wind per place."""
+    return latest.groupBy(*PLACE, day_of().alias("day")).agg(
+        F.sum("precipitation").alias("precipitation_sum"),
+        F.avg("relative_humidity_2m").alias("humidity_mean"),
+        F.avg("cloud_cover").alias("cloud_mean"),
+        F.avg("surface_pressure").alias("pressure_mean"),
+        F.max("wind_speed_10m").alias("wind_max"),
+        F.count(F.lit(1)).alias("slots"),
     )
 
 

@@ -145,7 +145,7 @@ def match_messages_to_locations(spark: SparkSession, data_dir: str, km: float =
 def forecasts_with_place(spark: SparkSession, data_dir: str, km: float = 5.0) -> DataFrame:
     """Newest hourly forecasts with the id and name of the nearest place within ``km``."""
     pin_utc(spark)
-    latest = L.latest_per_slot(read_table(spark, data_dir, "hourly_forecasts"))
+    latest = L.latest_per_slot(read_table(spark, data_dir, "hourly_forecasts"), ["temperature_2m", "precipitation"])
     points = latest.select("latitude", "longitude").distinct()
     best = geo.nearest_within(points, _places(spark, data_dir), km)
     names = read_table(spark, data_dir, "locations").select(
@@ -166,7 +166,7 @@ def coordinate_snap_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_location_correlation(spark: SparkSession, data_dir: str, km: float = 50.0, min_slots: int = 24) -> DataFrame:
     """Temperature correlation of place pairs less than ``km`` apart sharing enough slots."""
     pin_utc(spark)
-    latest = L.latest_per_slot(read_table(spark, data_dir, "hourly_forecasts"))
+    latest = L.latest_per_slot(read_table(spark, data_dir, "hourly_forecasts"), ["temperature_2m"])
     return geo.temperature_correlation(latest, km, min_slots)
 
 

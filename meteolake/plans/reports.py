@@ -37,8 +37,17 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_forecasts")
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.latest_per_slot(_hourly(spark, data_dir))
+def _latest(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current view, carrying only ``columns`` of the chosen rows."""
+    return L.latest_per_slot(_hourly(spark, data_dir), list(columns))
+
+
+TEMPERATURE = ("temperature_2m",)
+RAIN = ("precipitation",)
+ALL_MEASURES = (
+    "temperature_2m", "relative_humidity_2m", "apparent_temperature", "precipitation",
+    "surface_pressure", "cloud_cover", "wind_speed_10m",
+)
 
 
 def _on_day(ts: str, day: dt.date):
@@ -71,7 +80,7 @@ FROM latest"""
 
 def latest_forecast_per_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current view: the newest stored row of every place and slot."""
-    return _latest(spark, data_dir).select(*L.LATEST_COLUMNS)
+    return _latest(spark, data_dir, "id", *ALL_MEASURES, "loaded_at").select(*L.LATEST_COLUMNS)
 
 
 DAILY_TEMPERATURE_STATS_SQL = f"""
@@ -84,7 +93,7 @@ FROM latest GROUP BY 1, 2, 3"""
 
 def daily_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minimum, maximum and mean temperature per place."""
-    return TS.daily_temperature_stats(_latest(spark, data_dir))
+    return TS.daily_temperature_stats(_latest(spark, data_dir, *TEMPERATURE))
 
 
 HOURLY_TO_DAILY_ROLLUP_SQL = f"""
@@ -98,7 +107,9 @@ FROM latest GROUP BY 1, 2, 3"""
 
 def hourly_to_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain total, mean humidity, cloud and pressure, strongest wind per place."""
-    return TS.hourly_to_daily_rollup(_latest(spark, data_dir))
+    return TS.hourly_to_daily_rollup(
+        _latest(spark, data_dir, "precipitation", "relative_humidity_2m", "cloud_cover", "surface_pressure", "wind_speed_10m")
+    )
 
 
 ROLLING_24H_PRECIPITATION_SQL = f"""
@@ -112,7 +123,7 @@ WINDOW w AS (PARTITION BY latitude, longitude ORDER BY time_ts
 
 def rolling_24h_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain over the trailing 24 hours for every place and slot."""
-    return TS.rolling_precipitation(_latest(spark, data_dir), 24)
+    return TS.rolling_precipitation(_latest(spark, data_dir, *RAIN), 24)
 
 
 RAIN_EPISODES_SQL = f"""
@@ -138,7 +149,7 @@ FROM m WHERE wet GROUP BY latitude, longitude, ep"""
 
 def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive wet hours per place."""
-    return TS.rain_episodes(_latest(spark, data_dir))
+    return TS.rain_episodes(_latest(spark, data_dir, *RAIN))
 
 
 HEAT_WAVE_RUNS_SQL = f"""
@@ -163,7 +174,7 @@ FROM m WHERE warm GROUP BY latitude, longitude, run HAVING count(*) >= 3"""
 
 def heat_wave_runs(spark: SparkSession, data_dir: str, threshold: float = 25.0) -> DataFrame:
     """Runs of three or more consecutive days with a maximum at or above ``threshold``."""
-    return TS.warm_runs(TS.daily_temperature_stats(_latest(spark, data_dir)), threshold)
+    return TS.warm_runs(TS.daily_temperature_stats(_latest(spark, data_dir, *TEMPERATURE)), threshold)
 
 
 DEGREE_DAYS_SQL = f"""
@@ -176,7 +187,7 @@ FROM latest WHERE temperature_2m IS NOT NULL GROUP BY 1, 2, 3"""
 
 def degree_days(spark: SparkSession, data_dir: str, base: float = 18.0) -> DataFrame:
     """Heating and cooling degree-days per place and day."""
-    return TS.degree_days(_latest(spark, data_dir), base)
+    return TS.degree_days(_latest(spark, data_dir, *TEMPERATURE), base)
 
 
 TOP_WARMEST_PLACES_SQL = f"""
@@ -190,7 +201,7 @@ SELECT * FROM r WHERE rank <= 10"""
 
 def top_warmest_places(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each day, the places with the ``k`` highest maximum temperatures, ties kept."""
-    return TS.top_places_by_day(TS.daily_temperature_stats(_latest(spark, data_dir)), k)
+    return TS.top_places_by_day(TS.daily_temperature_stats(_latest(spark, data_dir, *TEMPERATURE)), k)
 
 
 PRECIPITATION_ROLLUP_SQL = f"""
@@ -202,7 +213,7 @@ FROM latest GROUP BY ROLLUP (timezone, CAST(time_ts AS DATE))"""
 
 def precipitation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain totals by time zone and day, by time zone, and overall."""
-    return TS.precipitation_rollup(_latest(spark, data_dir))
+    return TS.precipitation_rollup(_latest(spark, data_dir, "timezone", *RAIN))
 
 
 FORECAST_REVISIONS_SQL = """
@@ -247,12 +258,12 @@ GROUP BY 1"""
 def lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance of earlier forecasts from the final one, by lead time in days."""
     hourly = _hourly(spark, data_dir)
-    return TS.lead_time_profile(hourly, L.latest_per_slot(hourly), utc_date)
+    return TS.lead_time_profile(hourly, L.latest_per_slot(hourly, list(TEMPERATURE)), utc_date)
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate temperature percentiles per place over its newest slots."""
-    return TS.temperature_quantiles(_latest(spark, data_dir))
+    return TS.temperature_quantiles(_latest(spark, data_dir, *TEMPERATURE))
 
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +273,7 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_missing_hours(spark: SparkSession, data_dir: str, max_gap_hours: int = 7) -> DataFrame:
     """Hourly temperature series with short gaps filled by linear interpolation."""
-    return TS.interpolate_gaps(_latest(spark, data_dir), max_gap_hours)
+    return TS.interpolate_gaps(_latest(spark, data_dir, *TEMPERATURE), max_gap_hours)
 
 
 GRID_CELL_SUMMARY_SQL = f"""
@@ -275,7 +286,7 @@ FROM latest GROUP BY 1, 2, 3"""
 
 def grid_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest hourly forecasts aggregated into one-degree cells per day."""
-    return TS.grid_cells(_latest(spark, data_dir))
+    return TS.grid_cells(_latest(spark, data_dir, *TEMPERATURE, *RAIN))
 
 
 TEMPERATURE_ANOMALIES_SQL = f"""
@@ -292,7 +303,7 @@ FROM s WHERE n >= 10 AND s > 0 AND abs((temperature_2m - m) / s) >= 3"""
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots far from the place's usual temperature for that hour of day."""
-    return TS.temperature_anomalies(_latest(spark, data_dir))
+    return TS.temperature_anomalies(_latest(spark, data_dir, *TEMPERATURE))
 
 
 MISSING_HOURS_SQL = """
@@ -349,7 +360,7 @@ def report_day_latest(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT
     newest-row aggregate and down to the scan.
     """
     rows = _hourly(spark, data_dir).where(_on_day("time_ts", day))
-    return L.latest_per_slot(rows).select(
+    return L.latest_per_slot(rows, ["id", "timezone", *ALL_MEASURES]).select(
         "latitude", "longitude", "time_ts", "id", "timezone", "temperature_2m", "relative_humidity_2m",
         "apparent_temperature", "precipitation", "surface_pressure", "cloud_cover", "wind_speed_10m",
     )
@@ -473,10 +484,9 @@ def place_day_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     Both inputs are aggregates keyed by (place, day), so the full outer join
     shuffles one row per key and side.
     """
-    summary = TS.place_day_summary(_latest(spark, data_dir)).select(
-        "latitude", "longitude", "day", "t_min", "t_max", "precipitation_sum"
-    )
-    sun = L.latest_daily_per_place_date(_daily(spark, data_dir)).select(
+    summary = TS.place_day_summary(_latest(spark, data_dir, *TEMPERATURE, *RAIN))
+    sun_cols = ["sunrise_time", "sunset_time", "sunshine_duration"]
+    sun = L.latest_daily_per_place_date(_daily(spark, data_dir), sun_cols).select(
         "latitude", "longitude", F.col("date_ts").alias("day"), "sunrise_time", "sunset_time", "sunshine_duration"
     )
     return summary.join(sun, ["latitude", "longitude", "day"], "full")

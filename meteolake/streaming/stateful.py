@@ -48,7 +48,7 @@ def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 _DEDUPE_KEEP = pd.Timedelta(hours=1)
-DEDUPE_BUCKETS = 256
+DEDUPE_MIN_BUCKETS = 8
 
 
 def _dedupe_bucket(key, frames, state):
@@ -77,26 +77,30 @@ def _dedupe_bucket(key, frames, state):
         if prev is None or ts - prev > _DEDUPE_KEEP:
             keep.iat[i] = True
             last[rid] = ts
-    for i in pdf.index[~repeated]:
-        last[pdf.at[i, "id"]] = stamps.iat[i]
+    last.update(zip(pdf.loc[~repeated, "id"], stamps[~repeated]))
     watermark_ms = state.getCurrentWatermarkMs()
     if watermark_ms > 0:
         horizon = pd.Timestamp(watermark_ms, unit="ms") - _DEDUPE_KEEP
         last = {k: v for k, v in last.items() if v >= horizon}
-    state.update((list(last.keys()), [v.to_pydatetime() for v in last.values()]))
+    state.update((list(last.keys()), list(pd.DatetimeIndex(list(last.values())).to_pydatetime())))
     kept = pdf[keep.to_numpy()].drop(columns=["_bucket"])
     if len(kept):
         yield kept
 
 
-def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes", buckets: int = DEDUPE_BUCKETS) -> DataFrame:
+def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes", buckets: int | None = None) -> DataFrame:
     """Drop hourly records whose id was kept within the previous hour of publish time.
 
     ``curated`` carries the table columns plus timestamp, partition and offset.
     State is keyed by a hash bucket of the id rather than by the id itself,
     so each micro-batch makes one Arrow-batched Python call per bucket
     instead of one per record; within a bucket the rule is applied per id.
+    ``buckets`` defaults to twice the shuffle partitions, so every task holds
+    a couple of buckets.
     """
+    if buckets is None:
+        parts = int(curated.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(DEDUPE_MIN_BUCKETS, 2 * parts)
     out_schema = T.StructType(
         list(HOURLY_TABLE_SCHEMA.fields)
         + [
