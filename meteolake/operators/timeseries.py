@@ -207,21 +207,25 @@ def forecast_revisions(hourly: DataFrame) -> DataFrame:
 
 
 def lead_time_profile(hourly: DataFrame, latest: DataFrame, utc_date) -> DataFrame:
-    """Mean absolute distance from the final forecast, by lead time in days."""
+    """Mean absolute distance from the final forecast, by lead time in days.
+
+    Stored rows are first counted per (slot, lead day, temperature), so
+    replayed copies collapse in a partial aggregate before the join with
+    the final values; the mean is then a count-weighted sum.
+    """
     slot = ["latitude", "longitude", "time_ts"]
     final = latest.where(F.col("temperature_2m").isNotNull()).select(
         *slot, F.col("temperature_2m").alias("_final")
     )
     rows = non_null_keys(hourly, slot).where(F.col("temperature_2m").isNotNull())
-    joined = rows.join(final, slot)
     lead = F.datediff(day_of(), utc_date(F.col("loaded_at"))).cast("int")
-    return (
-        joined.groupBy(lead.alias("lead_days"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg(F.abs(F.col("temperature_2m") - F.col("_final"))).alias("mean_abs_diff"),
-        )
+    counted = rows.groupBy(*slot, lead.alias("lead_days"), "temperature_2m").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(final, slot)
+    dist = F.abs(F.col("temperature_2m") - F.col("_final"))
+    agg = joined.groupBy("lead_days").agg(
+        F.sum("_n").alias("rows"), F.sum(dist * F.col("_n")).alias("_dist")
     )
+    return agg.select("lead_days", "rows", (F.col("_dist") / F.col("rows")).alias("mean_abs_diff"))
 
 
 def temperature_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:

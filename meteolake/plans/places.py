@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from meteolake.operators import envelopes, fetches, geo
 from meteolake.operators import latest as L
 from meteolake.operators import messages
+from meteolake.plans import pipeline, reports
+from meteolake.plans.pipeline import ENVELOPE_CTE, PARSE_ENVELOPES_SQL
 from meteolake.session import pin_utc, read_table
 from meteolake.sources.fetch import Fetcher, fetch_all, http_fetcher
 
@@ -188,3 +190,104 @@ def stale_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.stale_places(
         read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "forecast_responses")
     )
+
+
+# Saved fetches with their body status and success flag.
+OUTCOME_CTE = f"""
+{ENVELOPE_CTE.strip()},
+outcome AS (SELECT *, coalesce(http_status = 200 AND status = 'ok', false) AS success FROM env)"""
+
+DEDUPE_RESPONSES_SQL = f"""
+WITH {OUTCOME_CTE}
+SELECT location_id, run_date,
+  arg_max(response_id, (requested_at, response_id)) FILTER (WHERE success) AS response_id,
+  count(*) AS attempts, count(*) FILTER (WHERE success) AS successes
+FROM outcome GROUP BY 1, 2"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""
+WITH {OUTCOME_CTE},
+f AS (SELECT *, http_status IS NULL AS t, http_status IS NOT NULL AND http_status <> 200 AS h,
+             coalesce(http_status = 200 AND status <> 'ok', false) AS b FROM outcome)
+SELECT location_id, count(*) AS attempts, count(*) FILTER (WHERE t) AS timeouts,
+  count(*) FILTER (WHERE h) AS http_errors, count(*) FILTER (WHERE b) AS bad_bodies,
+  max(requested_at) FILTER (WHERE t OR h OR b) AS last_failure_at
+FROM f GROUP BY 1"""
+
+STALE_LOCATIONS_SQL = f"""
+WITH {OUTCOME_CTE},
+m AS (SELECT max(run_date) AS newest FROM forecast_responses),
+ok AS (SELECT location_id, max(run_date) AS last_success FROM outcome WHERE success GROUP BY 1)
+SELECT l.location_id, ok.last_success
+FROM locations l LEFT JOIN ok USING (location_id), m
+WHERE l.active AND (ok.last_success IS NULL OR ok.last_success < m.newest - 6)"""
+
+COORDINATE_SNAP_DRIFT_SQL = f"""
+WITH p AS ({PARSE_ENVELOPES_SQL}),
+j AS (
+  SELECT r.response_id, r.location_id, l.latitude AS a, l.longitude AS b, p.latitude AS c, p.longitude AS d
+  FROM forecast_responses r JOIN p USING (response_id) JOIN locations l ON r.location_id = l.location_id
+  WHERE p.status = 'ok' AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    AND l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+)
+SELECT response_id, location_id,
+  2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(c - a) / 2), 2)
+    + cos(radians(a)) * cos(radians(c)) * pow(sin(radians(d - b) / 2), 2)))) AS distance_km
+FROM j"""
+
+
+def _haversine_sql(a: str, b: str, c: str, d: str) -> str:
+    return (
+        f"2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians({c} - {a}) / 2), 2) "
+        f"+ cos(radians({a})) * cos(radians({c})) * pow(sin(radians({d} - {b}) / 2), 2))))"
+    )
+
+
+MATCH_MESSAGES_TO_LOCATIONS_SQL = f"""
+WITH {pipeline.STAMPED_HOURLY_CTE},
+pts AS (SELECT DISTINCT latitude, longitude FROM stamped WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (
+  SELECT p.latitude, p.longitude, l.location_id,
+         {_haversine_sql("p.latitude", "p.longitude", "l.latitude", "l.longitude")} AS km
+  FROM pts p, locations l WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY km, location_id) AS rn
+                 FROM d WHERE km <= 5.0) WHERE rn = 1
+)
+SELECT pts.latitude, pts.longitude, best.location_id, best.km AS distance_km
+FROM pts LEFT JOIN best ON pts.latitude = best.latitude AND pts.longitude = best.longitude"""
+
+FORECASTS_WITH_PLACE_SQL = f"""
+WITH {reports.LATEST_SLOT_CTE},
+pts AS (SELECT DISTINCT latitude, longitude FROM latest),
+d AS (
+  SELECT p.latitude, p.longitude, l.location_id, l.name,
+         {_haversine_sql("p.latitude", "p.longitude", "l.latitude", "l.longitude")} AS km
+  FROM pts p, locations l WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY km, location_id) AS rn
+                 FROM d WHERE km <= 5.0) WHERE rn = 1
+)
+SELECT best.location_id, regexp_replace(best.name, '^\\s+|\\s+$', '', 'g') AS name, latest.time_ts,
+       latest.temperature_2m, latest.precipitation
+FROM latest JOIN best ON latest.latitude = best.latitude AND latest.longitude = best.longitude"""
+
+CROSS_LOCATION_CORRELATION_SQL = f"""
+WITH {reports.LATEST_SLOT_CTE},
+t AS (SELECT latitude, longitude, time_ts, temperature_2m FROM latest WHERE temperature_2m IS NOT NULL),
+p AS (SELECT DISTINCT latitude, longitude FROM t),
+pairs AS (
+  SELECT a.latitude AS lat1, a.longitude AS lon1, b.latitude AS lat2, b.longitude AS lon2
+  FROM p a, p b
+  WHERE (a.latitude < b.latitude OR (a.latitude = b.latitude AND a.longitude < b.longitude))
+    AND {_haversine_sql("a.latitude", "a.longitude", "b.latitude", "b.longitude")} < 50.0
+),
+j AS (
+  SELECT pairs.*, x.temperature_2m AS t1, y.temperature_2m AS t2
+  FROM pairs JOIN t x ON x.latitude = lat1 AND x.longitude = lon1
+             JOIN t y ON y.latitude = lat2 AND y.longitude = lon2 AND y.time_ts = x.time_ts
+)
+SELECT lat1, lon1, lat2, lon2, count(*) AS common_slots,
+  CASE WHEN var_pop(t1) > 0 AND var_pop(t2) > 0 THEN covar_pop(t1, t2) / sqrt(var_pop(t1) * var_pop(t2)) END AS corr
+FROM j GROUP BY 1, 2, 3, 4 HAVING count(*) >= 24"""

@@ -478,13 +478,26 @@ def daylight_vs_sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.daylight_vs_sunshine(_daily(spark, data_dir))
 
 
+PLACE_DAY_DASHBOARD_SQL = f"""
+WITH {LATEST_SLOT_CTE}, {LATEST_DAILY_CTE.strip()},
+h AS (SELECT latitude, longitude, CAST(time_ts AS DATE) AS day, min(temperature_2m) AS t_min,
+             max(temperature_2m) AS t_max, sum(precipitation) AS precipitation_sum
+      FROM latest GROUP BY 1, 2, 3)
+SELECT coalesce(h.latitude, ld.latitude) AS latitude, coalesce(h.longitude, ld.longitude) AS longitude,
+       coalesce(h.day, ld.date_ts) AS day, t_min, t_max, precipitation_sum,
+       ld.sunrise_time, ld.sunset_time, ld.sunshine_duration
+FROM h FULL OUTER JOIN ld ON h.latitude = ld.latitude AND h.longitude = ld.longitude AND h.day = ld.date_ts"""
+
+
 def place_day_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per place and day joining the hourly summary and the daily sun data.
 
     Both inputs are aggregates keyed by (place, day), so the full outer join
     shuffles one row per key and side.
     """
-    summary = TS.place_day_summary(_latest(spark, data_dir, *TEMPERATURE, *RAIN))
+    summary = TS.place_day_summary(_latest(spark, data_dir, *TEMPERATURE, *RAIN)).select(
+        "latitude", "longitude", "day", "t_min", "t_max", "precipitation_sum"
+    )
     sun_cols = ["sunrise_time", "sunset_time", "sunshine_duration"]
     sun = L.latest_daily_per_place_date(_daily(spark, data_dir), sun_cols).select(
         "latitude", "longitude", F.col("date_ts").alias("day"), "sunrise_time", "sunset_time", "sunshine_duration"
@@ -526,3 +539,21 @@ def local_to_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select(
         "id", "time_ts", "timezone", wall_clock_to_instant("time_ts", "timezone").alias("utc_ts")
     )
+
+
+UNPIVOT_MEASURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, time_ts, latitude, longitude, '{m}' AS measure, {m} AS value FROM hourly_forecasts"
+    for m in ALL_MEASURES
+)
+
+
+EXPORT_ISO_DAILY_ROWS_SQL = """
+SELECT id, strftime(date_ts, '%Y-%m-%d') AS date_ts, strftime(day, '%Y-%m-%d') AS day,
+       strftime(timezone('UTC', loaded_at), '%Y-%m-%dT%H:%M:%SZ') AS loaded_at
+FROM daily_forecasts"""
+
+
+def export_iso_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily rows with ISO date texts and the load instant in UTC with a literal Z."""
+    daily = _daily(spark, data_dir)
+    return Q.iso_temporals(daily.select("id", "date_ts", "day", "loaded_at"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meteolake.feeds import DAILY, HOURLY
 from meteolake.operators import envelopes, messages
-from meteolake.plans.pipeline import curated_daily_rows, curated_hourly_rows
+from meteolake.plans.pipeline import MESSAGE_CTE, STAMPED_HOURLY_CTE, curated_daily_rows, curated_hourly_rows
 from meteolake.session import new_run_dir, pin_utc, table_path
 from meteolake.sinks.tables import read_data_columns, with_storage_columns, write_batch_partitions
 from meteolake.sources.topics import stream_path, stream_topic_frame
@@ -58,19 +58,23 @@ def stream_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_both_feeds(spark: SparkSession, data_dir: str) -> tuple[str, dict]:
     """Run both feeds' streams concurrently in one session.
 
-    Each feed has its own checkpoint. A failure of one feed does not stop
-    the other; failures are raised together once both have ended.
+    Each feed has its own checkpoint. A feed that fails to start or to run
+    does not stop the other; failures are raised together once both have
+    ended.
     """
     pin_utc(spark)
     root = new_run_dir(spark, "stream_both_feeds")
     load_id = _load_id()
-    queries, paths = {}, {}
+    queries, paths, failed = {}, {}, {}
     for feed in (HOURLY, DAILY):
         paths[feed.name] = feed_paths(root, feed, load_id)
-        source = _topic_stream(spark, data_dir, (feed.topic,))
-        queries[feed.name] = start_feed(spark, source, feed, paths[feed.name], load_id)
+        try:
+            source = _topic_stream(spark, data_dir, (feed.topic,))
+            queries[feed.name] = start_feed(spark, source, feed, paths[feed.name], load_id)
+        except Exception as exc:
+            failed[feed.name] = f"could not start: {exc}"
     errors = run_feeds(spark, queries)
-    failed = {k: v for k, v in errors.items() if v}
+    failed.update({k: v for k, v in errors.items() if v})
     if failed:
         raise RuntimeError("feed streams failed: " + "; ".join(f"{k}: {v}" for k, v in failed.items()))
     return root, paths
@@ -185,3 +189,28 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     return stateful.upserted_table(spark.read.parquet(f"{root}/changes"))
 
+
+
+STREAM_BOTH_FEEDS_SQL = f"""
+WITH {MESSAGE_CTE}
+SELECT CASE topic WHEN 'weather_hourly' THEN 'hourly' ELSE 'daily' END AS feed,
+  count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM msg WHERE topic IN ('weather_hourly', 'weather_daily') GROUP BY 1"""
+
+STREAM_RUNNING_EXTREMES_SQL = f"""
+WITH {STAMPED_HOURLY_CTE}
+SELECT latitude, longitude, max(temperature_2m) AS t_max, min(temperature_2m) AS t_min, count(*) AS records
+FROM stamped WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_UPSERT_LATEST_SQL = f"""
+WITH {STAMPED_HOURLY_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY latitude, longitude, time_ts
+                                   ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM stamped WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND time_ts IS NOT NULL)
+SELECT latitude, longitude, time_ts, id, temperature_2m, relative_humidity_2m, apparent_temperature,
+  precipitation, surface_pressure, cloud_cover, wind_speed_10m, "timestamp" AS published_at
+FROM r WHERE rn = 1"""
+
+STREAM_WINDOWED_COUNTS_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS window_start, count(*) AS records
+FROM topic_messages GROUP BY 1, 2"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.feeds import HOURLY
 from meteolake.operators import messages
 from meteolake.operators import topic_audit as A
+from meteolake.plans import pipeline
 from meteolake.session import pin_utc, read_table
 
 
@@ -56,3 +58,31 @@ def unit_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places holding at least 1% of curated hourly records, with estimated counts."""
     return A.heavy_places(messages.curate_hourly(_frame(spark, data_dir)))
+
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {pipeline.STAMPED_HOURLY_CTE}
+SELECT "partition", "offset", time_ts, "timestamp" AS published_at,
+  CAST(CAST("timestamp" AS DATE) - CAST(time_ts AS DATE) AS INTEGER) AS lateness_days
+FROM stamped WHERE time_ts IS NOT NULL AND CAST("timestamp" AS DATE) - CAST(time_ts AS DATE) >= 1"""
+
+UNIT_INVENTORY_SQL = f"""
+WITH {pipeline.MESSAGE_CTE},
+obj AS (SELECT topic, v FROM msg WHERE coalesce(json_valid(v), false) AND json_type(v) = 'OBJECT'),
+units(topic, measure) AS (VALUES {", ".join(f"('weather_hourly', '{m}')" for m in HOURLY.unit_measures)},
+                                 ('weather_daily', 'sunshine_duration'))
+SELECT o.topic, u.measure, json_extract_string(o.v, '$.' || u.measure || '_unit') AS unit, count(*) AS records
+FROM obj o JOIN units u ON o.topic = u.topic
+WHERE list_contains(json_keys(o.v), u.measure || '_unit')
+GROUP BY 1, 2, 3"""
+
+SCHEMA_DRIFT_KEYS_SQL = f"""
+WITH {pipeline.MESSAGE_CTE},
+obj AS (SELECT topic, v FROM msg WHERE topic IN ('weather_hourly', 'weather_daily')
+          AND coalesce(json_valid(v), false) AND json_type(v) = 'OBJECT'),
+k AS (SELECT topic, v, unnest(json_keys(v)) AS key_name FROM obj),
+known(topic, key_name) AS (VALUES {", ".join(f"('{t}', '{k}')" for t, keys in A.KNOWN_KEYS.items() for k in keys)})
+SELECT k.topic, k.key_name, count(*) AS records,
+  CAST(max(length(CAST(json_extract(v, '$."' || k.key_name || '"') AS VARCHAR))) AS INTEGER) AS max_chars
+FROM k LEFT JOIN known ON k.topic = known.topic AND k.key_name = known.key_name
+WHERE known.key_name IS NULL GROUP BY 1, 2"""

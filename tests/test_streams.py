@@ -133,7 +133,14 @@ def test_dedupe_state_across_micro_batches(spark, sf001, tmp_path):
 
     topic = str(tmp_path / "topic")
     frame = read_table(spark, sf001, "topic_messages").where(F.col("topic") == HOURLY.topic)
-    publish_to_folder(frame.repartitionByRange(5, "timestamp", "partition", "offset"), topic)
+    # Publish in time order, one append per range, as a topic receives records.
+    lo, hi = frame.select(F.min("timestamp"), F.max("timestamp")).first()
+    step = (hi - lo) / 5
+    for i in range(5):
+        start, end = lo + step * i, lo + step * (i + 1)
+        part = frame.where((F.col("timestamp") >= F.lit(start)) & (
+            (F.col("timestamp") < F.lit(end)) if i < 4 else F.lit(True)))
+        publish_to_folder(part.coalesce(1), topic)
     source = stream_topic_frame(spark, topic, (HOURLY.topic,), max_files_per_trigger=1)
     curated = messages.curate(source, HOURLY, keep=("timestamp", "partition", "offset"))
     out = str(tmp_path / "kept")
