@@ -42,7 +42,9 @@ def parse_envelope(df: DataFrame, body: str = "body", out: str = "env") -> DataF
     is_object = is_json_object(text)
     parsed = F.from_json(text, ENVELOPE_SCHEMA)
     env = F.when(is_object, parsed)
-    with_env = df.withColumn(out, env)
+    # Pinned by a one-element explode so that filters on the parsed body are
+    # not pushed below it and the body is parsed once.
+    with_env = df.select("*", F.explode(F.array(env)).alias(out))
     e = F.col(out)
     hourly_len = F.coalesce(F.array_size(e["hourly"]["time"]), F.lit(0))
     daily_len = F.coalesce(F.array_size(e["daily"]["time"]), F.lit(0))

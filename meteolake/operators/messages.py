@@ -79,7 +79,10 @@ def decode(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     schema = message_schema(feed).add("_corrupt", "string")
     value = F.col("value")
     parsed = F.from_json(value.cast("string"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    decoded = messages.withColumn("_msg", parsed)
+    # A one-element explode pins the parse: filters on decoded fields cannot
+    # be pushed below a generator, so each record is parsed exactly once
+    # instead of once per pushed-down predicate and again for the output.
+    decoded = messages.select("*", F.explode(F.array(parsed)).alias("_msg"))
     m = F.col("_msg")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))

@@ -31,18 +31,17 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh private folder, so that tests can run anywhere.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context). Only a local session with neither gets a fresh private
+    folder, so that tests can run anywhere; a cluster session without one is
+    an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="meteolake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

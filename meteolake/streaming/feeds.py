@@ -24,9 +24,6 @@ from meteolake.feeds import FeedSpec
 from meteolake.operators import messages
 from meteolake.sinks.tables import with_storage_columns, write_batch_partitions
 
-AUDIT_COLUMNS = ("feed", "batch_id", "rows", "rejected", "status")
-
-
 @dataclass(frozen=True)
 class FeedPaths:
     """Where one feed's stream keeps its table, rejects, audit and checkpoint."""
@@ -73,7 +70,6 @@ def batch_writer(
             rejects_out = rejected.select(
                 "*", F.lit(load_id).alias("load_id"), F.lit(batch_id).cast("long").alias("batch_id")
             ).observe(refused, F.count(F.lit(1)).alias("n"))
-            status = "written"
             try:
                 write_batch_partitions(rows_out, paths.table)
                 write_batch_partitions(rejects_out, paths.rejects, ("load_id", "batch_id"))
