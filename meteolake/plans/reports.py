@@ -271,6 +271,21 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.distinct_places_per_day(_hourly(spark, data_dir))
 
 
+INTERPOLATE_MISSING_HOURS_SQL = f"""
+WITH {LATEST_SLOT_CTE},
+k AS (SELECT latitude, longitude, time_ts, temperature_2m, CAST(epoch(time_ts) AS BIGINT) AS t
+      FROM latest WHERE temperature_2m IS NOT NULL),
+p AS (SELECT *, lead(t) OVER w AS t1, lead(temperature_2m) OVER w AS v1
+      FROM k WINDOW w AS (PARTITION BY latitude, longitude ORDER BY t)),
+g AS (SELECT *, unnest(generate_series(t - t % 3600 + 3600, t1 - 1, 3600)) AS h
+      FROM p WHERE t1 IS NOT NULL AND t1 - t <= 7 * 3600)
+SELECT latitude, longitude, time_ts, temperature_2m, false AS filled
+FROM k WHERE minute(time_ts) = 0 AND second(time_ts) = 0
+UNION ALL
+SELECT latitude, longitude, make_timestamp(h * 1000000), temperature_2m + (v1 - temperature_2m) * (h - t) / (t1 - t), true
+FROM g"""
+
+
 def interpolate_missing_hours(spark: SparkSession, data_dir: str, max_gap_hours: int = 7) -> DataFrame:
     """Hourly temperature series with short gaps filled by linear interpolation."""
     return TS.interpolate_gaps(_latest(spark, data_dir, *TEMPERATURE), max_gap_hours)
