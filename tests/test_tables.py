@@ -5,6 +5,7 @@ import glob
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteolake.operators import messages
@@ -29,26 +30,48 @@ def test_ensure_tables_is_idempotent(spark, sf001):
     assert got["hourly"].rows == messages.curate_hourly(read_table(spark, sf001, "topic_messages")).count()
 
 
-def stored_table(spark, path):
-    name = f"hourly_test_{uuid.uuid4().hex[:8]}"
+def stored_table(spark, path, feed="hourly"):
+    name = f"{feed}_test_{uuid.uuid4().hex[:8]}"
     target = new_run_dir(spark, "test_backfill")
-    read_table(spark, path, "hourly_forecasts").write.partitionBy("day").option("path", target).saveAsTable(name)
+    read_table(spark, path, f"{feed}_forecasts").write.partitionBy("day").option("path", target).saveAsTable(name)
     return name
 
 
-def test_backfill_law_and_rerun(spark, sf001):
+CURATED_DAY = {
+    "hourly": (messages.curate_hourly, lambda: F.to_date("time_ts")),
+    "daily": (messages.curate_daily, lambda: F.col("date_ts")),
+}
+
+
+@pytest.mark.parametrize("feed", ["hourly", "daily"])
+def test_backfill_law_and_rerun(spark, sf001, data_root, feed):
     first, last = dt.date(2026, 3, 28), dt.date(2026, 3, 30)
-    name = stored_table(spark, sf001)
-    before = spark.table(name).where(~F.col("day").between(first, last) | F.col("day").isNull()).collect()
-    frame = read_table(spark, sf001, "topic_messages")
-    once = {r.day: r.rows for r in tables.backfill_days(spark, name, frame, first, last).collect()}
-    twice = {r.day: r.rows for r in tables.backfill_days(spark, name, frame, first, last).collect()}
-    assert once == twice
-    curated = messages.curate_hourly(frame).where(F.to_date("time_ts").between(first, last))
-    in_range = spark.table(name).where(F.col("day").between(first, last)).select(*curated.columns)
-    assert in_range.exceptAll(curated).count() == 0 and curated.exceptAll(in_range).count() == 0
-    after = spark.table(name).where(~F.col("day").between(first, last) | F.col("day").isNull()).collect()
-    assert sorted(map(str, before)) == sorted(map(str, after))
+    curate, day = CURATED_DAY[feed]
+    for path in (sf001, os.path.join(data_root, "odd")):
+        name = stored_table(spark, path, feed)
+        outside = ~F.col("day").between(first, last) | F.col("day").isNull()
+        before = spark.table(name).where(outside).collect()
+        frame = read_table(spark, path, "topic_messages")
+        once = {r.day: r.rows for r in tables.backfill_days(spark, name, frame, first, last, feed).collect()}
+        twice = {r.day: r.rows for r in tables.backfill_days(spark, name, frame, first, last, feed).collect()}
+        assert once == twice
+        curated = curate(frame).where(day().between(first, last))
+        in_range = spark.table(name).where(F.col("day").between(first, last)).select(*curated.columns)
+        assert in_range.exceptAll(curated).count() == 0 and curated.exceptAll(in_range).count() == 0
+        after = spark.table(name).where(outside).collect()
+        assert sorted(map(str, before)) == sorted(map(str, after))
+
+
+@pytest.mark.parametrize("feed", ["hourly", "daily"])
+def test_backfill_from_an_empty_topic_empties_the_range(spark, sf001, feed):
+    first, last = dt.date(2026, 3, 28), dt.date(2026, 3, 30)
+    name = stored_table(spark, sf001, feed)
+    assert spark.table(name).where(F.col("day").between(first, last)).count() > 0
+    total = spark.table(name).where(~F.col("day").between(first, last) | F.col("day").isNull()).count()
+    empty = read_table(spark, sf001, "topic_messages").where(F.lit(False))
+    days = {r.day: r.rows for r in tables.backfill_days(spark, name, empty, first, last, feed).collect()}
+    assert not any(first <= d <= last for d in days if d is not None)
+    assert sum(days.values()) == total
 
 
 def test_compaction_keeps_content(spark, sf001):
