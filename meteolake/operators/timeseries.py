@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteolake.functions.columns import utc_date, wall_clock_to_instant
 from meteolake.operators.latest import PLACE, non_null_keys
 
 SECONDS_PER_HOUR = 3600
@@ -71,6 +72,24 @@ def hourly_to_daily_rollup(latest: DataFrame) -> DataFrame:
     )
 
 
+def utc_day_summary(latest: DataFrame) -> DataFrame:
+    """Per place and UTC calendar day: temperature range and mean, rain total, slots.
+
+    Each wall-clock slot is placed on the UTC day of the instant it names in
+    the place's zone, so places in different zones are summarised over the
+    same 24 hours. Slots whose zone is unknown keep a NULL day rather than
+    being dropped. One partially aggregated group-by; no window.
+    """
+    day = utc_date(wall_clock_to_instant("time_ts", "timezone"))
+    return latest.groupBy(*PLACE, day.alias("utc_day")).agg(
+        F.min("temperature_2m").alias("t_min"),
+        F.max("temperature_2m").alias("t_max"),
+        F.avg("temperature_2m").alias("t_mean"),
+        F.sum("precipitation").alias("precipitation_sum"),
+        F.count(F.lit(1)).alias("slots"),
+    )
+
+
 def rolling_precipitation(latest: DataFrame, hours: int = 24) -> DataFrame:
     """Rain over the trailing ``hours`` of wall-clock time, the slot itself included."""
     t = wall_seconds("time_ts")

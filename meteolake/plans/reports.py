@@ -556,6 +556,15 @@ def local_to_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_utc_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature and rain per place over UTC days of the current view.
+
+    Output: latitude, longitude, utc_day, t_min, t_max, t_mean,
+    precipitation_sum, slots.
+    """
+    return TS.utc_day_summary(_latest(spark, data_dir, "timezone", "temperature_2m", "precipitation"))
+
+
 UNPIVOT_MEASURES_SQL = "\nUNION ALL\n".join(
     f"SELECT id, time_ts, latitude, longitude, '{m}' AS measure, {m} AS value FROM hourly_forecasts"
     for m in ALL_MEASURES
