@@ -99,7 +99,9 @@ def compact_day_partitions(
     over several tasks and a small one becomes one file. The new version is
     written to its own folder; readers switch to it only once it is complete
     (for a catalog table, with ``ALTER TABLE ... SET LOCATION``), so no
-    reader sees a partial partition. Returns the per-day file plan.
+    reader sees a partial partition. The file plan holds one row per day of
+    the table, so it is broadcast to the rows; the rows themselves are only
+    shuffled once, by (day, file). Returns the per-day file plan.
     """
     table = spark.read.parquet(source)
     plan = table.groupBy("day").agg(F.count(F.lit(1)).alias("_rows")).select(
