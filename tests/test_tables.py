@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import messages
 from meteolake.plans import tables
 from meteolake.session import new_run_dir, read_table
-from meteolake.sinks.tables import compact_day_partitions
+from meteolake.sinks.tables import compact_day_partitions, ensure_table, with_storage_columns
 from tests.compare import duck, rows_of_spark, rows_of_sql
 
 
@@ -74,6 +74,25 @@ def test_backfill_from_an_empty_topic_empties_the_range(spark, sf001, feed):
     assert sum(days.values()) == total
 
 
+@pytest.mark.parametrize("feed", ["hourly", "daily"])
+def test_backfill_replaces_every_load_of_a_day_in_a_warehouse_table(spark, sf001, feed):
+    first, last = dt.date(2026, 3, 28), dt.date(2026, 3, 30)
+    curate, day = CURATED_DAY[feed]
+    name = f"{feed}_warehouse_{uuid.uuid4().hex[:8]}"
+    ensure_table(spark, name, feed, new_run_dir(spark, "test_backfill_warehouse"))
+    frame = read_table(spark, sf001, "topic_messages")
+    with_storage_columns(curate(frame), feed, "load-a", 0).write.insertInto(name)
+    with_storage_columns(curate(frame), feed, "load-b", 3).write.insertInto(name)
+    outside = ~F.col("day").between(first, last) | F.col("day").isNull()
+    before = spark.table(name).where(outside).count()
+    tables.backfill_days(spark, name, frame, first, last, feed)
+    curated = curate(frame).where(day().between(first, last))
+    in_range = spark.table(name).where(F.col("day").between(first, last)).select(*curated.columns)
+    assert curated.count() > 0
+    assert in_range.exceptAll(curated).count() == 0 and curated.exceptAll(in_range).count() == 0
+    assert spark.table(name).where(outside).count() == before
+
+
 def test_compaction_keeps_content(spark, sf001):
     source = new_run_dir(spark, "test_compact_in")
     read_table(spark, sf001, "hourly_forecasts").repartition(12).write.partitionBy("day").parquet(source)
