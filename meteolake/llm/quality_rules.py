@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from meteolake.llm.text import SPACES, let, words
 
 # Classes of characters other than white space; what fits none is a sign.
 CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r".,;:!?'\"()\-"}
+SYMBOLS = r"#*$%&|<>"
 
 # Share of each class, signs last, in ordinary prose.
 CLASS_SHARES = {
@@ -32,27 +34,23 @@ CLASS_SHARES = {
     "es": (0.920, 0.030, 0.010, 0.037, 0.003),
 }
 
-# Common words of each language with their share of all words in ordinary prose.
+# The ten most common words of each language with their share of all words in ordinary prose.
 WORD_SHARES = {
     "en": {
-        "the": 0.060, "of": 0.030, "and": 0.027, "to": 0.026, "a": 0.021, "in": 0.020, "is": 0.011, "that": 0.011,
-        "for": 0.009, "it": 0.009, "was": 0.009, "on": 0.007, "with": 0.007, "as": 0.007, "be": 0.006, "by": 0.005,
-        "at": 0.005, "are": 0.005, "this": 0.005, "from": 0.004,
+        "the": 0.060, "of": 0.030, "and": 0.027, "to": 0.026, "a": 0.021,
+        "in": 0.020, "is": 0.011, "that": 0.011, "for": 0.009, "it": 0.009,
     },
     "de": {
-        "der": 0.034, "die": 0.034, "und": 0.027, "in": 0.018, "den": 0.011, "von": 0.010, "zu": 0.010, "das": 0.010,
-        "mit": 0.009, "ist": 0.009, "sich": 0.008, "des": 0.008, "auf": 0.008, "für": 0.008, "im": 0.008,
-        "dem": 0.007, "nicht": 0.007, "ein": 0.007, "eine": 0.006, "als": 0.006,
+        "der": 0.034, "die": 0.034, "und": 0.027, "in": 0.018, "den": 0.011,
+        "von": 0.010, "zu": 0.010, "das": 0.010, "mit": 0.009, "ist": 0.009,
     },
     "fr": {
-        "de": 0.055, "la": 0.032, "le": 0.027, "et": 0.023, "les": 0.022, "à": 0.020, "des": 0.018, "en": 0.016,
-        "un": 0.013, "du": 0.013, "une": 0.011, "est": 0.011, "que": 0.010, "dans": 0.010, "qui": 0.009,
-        "pour": 0.009, "il": 0.009, "au": 0.007, "par": 0.007, "pas": 0.006,
+        "de": 0.055, "la": 0.032, "le": 0.027, "et": 0.023, "les": 0.022,
+        "à": 0.020, "des": 0.018, "en": 0.016, "un": 0.013, "du": 0.013,
     },
     "es": {
-        "de": 0.062, "la": 0.038, "que": 0.028, "el": 0.028, "en": 0.027, "y": 0.026, "a": 0.021, "los": 0.017,
-        "se": 0.014, "del": 0.012, "las": 0.011, "un": 0.011, "por": 0.010, "con": 0.009, "una": 0.008, "su": 0.008,
-        "es": 0.008, "para": 0.007, "al": 0.007, "lo": 0.006,
+        "de": 0.062, "la": 0.038, "que": 0.028, "el": 0.028, "en": 0.027,
+        "y": 0.026, "a": 0.021, "los": 0.017, "se": 0.014, "del": 0.012,
     },
 }
 
@@ -66,33 +64,52 @@ class Limits:
     repeated_percent: int = 30
     class_distance: float = 0.22
     class_least_chars: int = 200
-    word_distance: float = 0.45
-    word_least_words: int = 60
+    word_distance: float = 0.35
+    word_least_words: int = 150
 
 
-def repeated_words(found: Column, size: int) -> Column:
-    """How many of the words ``found`` lie in a window of ``size`` words that occurs twice or more.
+def _windows(found: Column, size: int) -> Column:
+    """64-bit hash of every ``size`` consecutive words."""
 
-    The first occurrence counts too. Windows are compared by 64-bit hash.
-    """
-    starts = F.when(F.size(found) >= size, F.sequence(F.lit(1), F.size(found) - size + 1))
-    windows = F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(found, i, size)))
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*[F.get(found, start + k) for k in range(size)])
+
+    starts = F.sequence(F.lit(0), F.size(found) - size)
+    return F.when(F.size(found) >= size, F.transform(starts, hashed)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _covered(windows: Column, size: int) -> Column:
+    """How many words lie below windows that occur twice or more."""
+
+    def below(ordered: Column) -> Column:
+        """Equal windows are neighbours in hash order; each covers words up to the next one or its own end."""
+
+        def repeated(window: Column, i: Column) -> Column:
+            beside = [F.get(ordered, i + step)["hash"].eqNullSafe(window["hash"]) for step in (-1, 1)]
+            return beside[0] | beside[1]
+
+        at = F.array_sort(F.transform(F.filter(ordered, repeated), lambda w: w["at"]))
+        reach = let(at, lambda a: F.transform(a, lambda p, i: F.least(F.get(a, i + 1) - p, F.lit(size))))
+        return F.aggregate(reach, F.lit(0), add)
 
-    def covered(sorted_windows: Column) -> Column:
-        """Words below the windows that equal a neighbour in hash order."""
-        same = lambda w, i: F.get(sorted_windows, i)["hash"] == w["hash"]
-        twice = F.filter(sorted_windows, lambda w, i: F.coalesce(same(w, i - 1), F.lit(False)) | F.coalesce(same(w, i + 1), F.lit(False)))
-        at = F.array_sort(F.transform(twice, lambda w: w["at"]))
-        return let(at, lambda a: F.aggregate(
-            F.transform(a, lambda p, i: F.least(F.coalesce(F.get(a, i + 1) - p, F.lit(size)), F.lit(size))),
-            F.lit(0), lambda total, n: total + n,
-        ))
+    return let(F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))), below)
 
-    def count(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(placed, covered)).otherwise(0)
 
-    return let(windows, count)
+def _repeats(hashes: Column) -> Column:
+    return F.size(hashes) - F.size(F.array_distinct(hashes))
+
+
+def repeated_words(found: Column, size: int) -> Column:
+    """How many of the words ``found`` lie in a window of ``size`` words that occurs twice or more.
+
+    The first occurrence counts too. Windows are compared by 64-bit hash. A
+    repeated window repeats all the half as long windows inside it, so texts
+    with fewer of those repeated, as most are, need no further look.
+    """
+    half = max(size // 2, 1)
+    within = size - half + 1
+    whole = let(_windows(found, size), lambda w: F.when(_repeats(w) > 0, _covered(w, size)).otherwise(0))
+    return F.when(let(_windows(found, half), _repeats) >= within, whole).otherwise(0)
 
 
 def repeated_lines(text: Column) -> Column:
@@ -103,54 +120,51 @@ def repeated_lines(text: Column) -> Column:
 
 def divergence(counts: Column, shares: Column) -> Column:
     """Jensen-Shannon distance (base 2) between counts and shares of the same classes; NULL without counts."""
-    add = lambda total, x: total + x
-
     def part(p: Column, q: Column) -> Column:
         """Twice what one class adds to the divergence."""
-        term = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
+        term = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
         return term(p) + term(q)
 
-    def distance(total: Column) -> Column:
-        parts = F.zip_with(counts, shares, lambda n, q: part(n / total, q))
-        return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), add) / 2, F.lit(0.0)))
+    def distance(h: Column) -> Column:
+        parts = F.zip_with(h["counts"], shares, lambda n, q: part(n / h["total"], q))
+        root = F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), add) / 2, F.lit(0.0)))
+        return F.when(h["total"] > 0, root)
 
-    total = F.aggregate(counts, F.lit(0.0), add)
-    return F.when(total > 0, let(total, distance))
+    summed = lambda c: F.struct(c.alias("counts"), F.aggregate(c, F.lit(0.0), add).alias("total"))
+    return let(let(counts, summed), distance)
 
 
-def _least(columns: list[Column]) -> Column:
-    return F.least(*columns) if len(columns) > 1 else columns[0]
+def left_after(text: Column, classes: list[str]) -> Column:
+    """Lengths of ``text`` and of what is left of it after removing each class in turn."""
+    if not classes:
+        return F.array(F.length(text))
+    rest = F.regexp_replace(text, f"[{classes[0]}]+", "")
+    return F.concat(F.array(F.length(text)), let(rest, lambda r: left_after(r, classes[1:])))
 
 
-def class_distance(text: Column) -> Column:
-    """Distance of a text's character classes from the nearest language."""
-    solid = F.regexp_replace(text, f"[{SPACES}]+", "")
-    counts = [F.length(text) - F.length(F.regexp_replace(text, f"[{members}]+", "")) for members in CLASSES.values()]
-    signs = F.length(solid) - reduce(lambda a, b: a + b, counts)
-    histogram = F.array(*[c.cast("double") for c in (*counts, signs)])
-    return let(histogram, lambda h: _least([divergence(h, F.array(*map(F.lit, q))) for q in CLASS_SHARES.values()]))
+def class_distance(counts: Column) -> Column:
+    """Distance of the numbers of characters per class from the nearest language."""
+    return F.least(*[divergence(counts, F.array(*map(F.lit, shares))) for shares in CLASS_SHARES.values()])
 
 
-def word_distance(text: Column) -> Column:
-    """Distance of a text's common words from the nearest language."""
-    common = sorted({w for shares in WORD_SHARES.values() for w in shares})
+def word_distance(found: Column) -> Column:
+    """Distance of the common words among ``found`` from the nearest language.
 
-    def histogram(found: Column, total: Column, shares: dict[str, float]) -> Column:
-        of_word = lambda w: (F.size(found) - F.size(F.array_remove(found, w))).cast("double")
-        listed = F.transform(F.array(*map(F.lit, shares)), of_word)
-        others = total - F.aggregate(listed, F.lit(0.0), lambda a, n: a + n)
-        return F.concat(listed, F.array(others))
+    Only words in lower case without adjoining signs count as common.
+    """
+    every = sorted({w for shares in WORD_SHARES.values() for w in shares})
+    times = [(F.size(found) - F.size(F.array_remove(found, w))).cast("double") for w in every]
+    total = F.size(found).cast("double")
 
-    def nearest(spelled: Column) -> Column:
-        found = F.filter(spelled, lambda w: w.isin(common))
-        total = F.size(F.filter(spelled, lambda w: w != "")).cast("double")
-        each = lambda f: _least([
-            divergence(histogram(f["found"], f["total"], s), F.array(*map(F.lit, [*s.values(), 1 - sum(s.values())])))
-            for s in WORD_SHARES.values()
-        ])
-        return let(F.struct(found.alias("found"), total.alias("total")), each)
+    def nearest(counts: Column) -> Column:
+        distances = []
+        for shares in WORD_SHARES.values():
+            listed = [F.get(counts, F.lit(every.index(w))) for w in shares]
+            histogram = F.array(*listed, total - reduce(add, listed))
+            distances.append(divergence(histogram, F.array(*map(F.lit, [*shares.values(), 1 - sum(shares.values())]))))
+        return F.least(*distances)
 
-    return let(F.split(F.lower(text), r"[^\p{L}]+"), nearest)
+    return let(F.array(*times), nearest)
 
 
 def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits = Limits()) -> DataFrame:
@@ -164,26 +178,31 @@ def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits
     as empty and is rejected like any text with too few words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(
-        F.col(id_col).alias("_id"),
-        let(
-            F.struct(text.alias("text"), words(text).alias("words")),
-            lambda d: F.struct(
-                F.size(d["words"]).cast("long").alias("n_words"),
-                F.length(F.array_join(d["words"], "")).cast("long").alias("word_chars"),
-                (F.length(d["text"]) - F.length(F.regexp_replace(d["text"], r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-                repeated_lines(d["text"]).cast("long").alias("n_dup_lines"),
-                repeated_words(d["words"], limits.window_words).cast("long").alias("n_repeat_words"),
-                class_distance(d["text"]).alias("class_distance"),
-                word_distance(d["text"]).alias("word_distance"),
-            ),
-        ).alias("_m"),
-    )
+    # Small letters, most of any prose, go first: the other classes are then looked for in short remainders.
+    classes = [CLASSES["lower"], SPACES, *[c for name, c in CLASSES.items() if name != "lower"], SYMBOLS]
+    parts = F.struct(text.alias("text"), words(text).alias("words"), left_after(text, classes).alias("left"))
+
+    def measures(d: Column) -> Column:
+        removed = [d["left"][k] - d["left"][k + 1] for k in range(len(classes))]
+        lower, spaces, *others, symbols = removed
+        signs = symbols + d["left"][len(classes)]
+        histogram = F.array(*[n.cast("double") for n in (lower, *others, signs)])
+        return F.struct(
+            F.size(d["words"]).cast("long").alias("n_words"),
+            (F.length(d["text"]) - spaces).cast("long").alias("word_chars"),
+            symbols.cast("long").alias("n_symbols"),
+            repeated_lines(d["text"]).cast("long").alias("n_dup_lines"),
+            repeated_words(d["words"], limits.window_words).cast("long").alias("n_repeat_words"),
+            let(histogram, class_distance).alias("class_distance"),
+            word_distance(d["words"]).alias("word_distance"),
+        )
+
+    counted = docs.select(F.col(id_col).alias("_id"), let(parts, measures).alias("_m"))
     measured = counted.select(F.col("_id").alias(id_col), "_m.*")
     failed = (F.col("n_words") < limits.least_words) | (
         100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words")
     )
-    unlike = lambda distance, limit, size, least: (F.col(size) >= least) & (F.col(distance) > limit)
+    unlike = lambda distance, limit, size, least: (F.col(size) >= least) & (F.col(distance) > limit)
     strange = F.coalesce(
         unlike("class_distance", limits.class_distance, "word_chars", limits.class_least_chars)
         | unlike("word_distance", limits.word_distance, "n_words", limits.word_least_words),

@@ -20,8 +20,8 @@ def lower_ascii(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of non-space characters of ``text``, in order; none for NULL."""
-    parts = F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+")
-    return F.filter(parts, lambda w: w != "")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
