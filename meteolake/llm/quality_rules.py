@@ -167,26 +167,16 @@ def word_distance(found: Column) -> Column:
     return let(F.array(*times), nearest)
 
 
-def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits = Limits()) -> DataFrame:
-    """Counts, distances and verdict of every document.
-
-    Returns one row per row of ``docs``: ``id_col``; ``n_words``;
-    ``word_chars`` (characters in words); ``n_symbols`` (characters of
-    ``#*$%&|<>``); ``n_dup_lines``; ``n_repeat_words``; ``class_distance``
-    and ``word_distance`` (NULL without words); ``base_failed`` (too few
-    words, or too many in repeated passages) and ``kept``. A NULL text counts
-    as empty and is rejected like any text with too few words.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def measures(text_col: Column, limits: Limits = Limits()) -> Column:
+    """Counts, distances and verdict of a text as one struct; see ``quality_measures``."""
+    text = F.coalesce(text_col, F.lit(""))
     # Small letters, most of any prose, go first: the other classes are then looked for in short remainders.
     classes = [CLASSES["lower"], SPACES, *[c for name, c in CLASSES.items() if name != "lower"], SYMBOLS]
     parts = F.struct(text.alias("text"), words(text).alias("words"), left_after(text, classes).alias("left"))
 
-    def measures(d: Column) -> Column:
-        removed = [d["left"][k] - d["left"][k + 1] for k in range(len(classes))]
-        lower, spaces, *others, symbols = removed
-        signs = symbols + d["left"][len(classes)]
-        histogram = F.array(*[n.cast("double") for n in (lower, *others, signs)])
+    def measured(d: Column) -> Column:
+        lower, spaces, *others, symbols = [d["left"][k] - d["left"][k + 1] for k in range(len(classes))]
+        histogram = F.array(*[n.cast("double") for n in (lower, *others, symbols + d["left"][len(classes)])])
         return F.struct(
             F.size(d["words"]).cast("long").alias("n_words"),
             (F.length(d["text"]) - spaces).cast("long").alias("word_chars"),
@@ -197,15 +187,30 @@ def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits
             word_distance(d["words"]).alias("word_distance"),
         )
 
-    counted = docs.select(F.col(id_col).alias("_id"), let(parts, measures).alias("_m"))
-    measured = counted.select(F.col("_id").alias(id_col), "_m.*")
-    failed = (F.col("n_words") < limits.least_words) | (
-        100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words")
-    )
-    unlike = lambda distance, limit, size, least: (F.col(size) >= least) & (F.col(distance) > limit)
-    strange = F.coalesce(
-        unlike("class_distance", limits.class_distance, "word_chars", limits.class_least_chars)
-        | unlike("word_distance", limits.word_distance, "n_words", limits.word_least_words),
-        F.lit(False),
-    )
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~strange})
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < limits.least_words) | (100 * m["n_repeat_words"] > limits.repeated_percent * m["n_words"])
+        strange_signs = (m["word_chars"] >= limits.class_least_chars) & (m["class_distance"] > limits.class_distance)
+        strange_words = (m["n_words"] >= limits.word_least_words) & (m["word_distance"] > limits.word_distance)
+        strange = F.coalesce(strange_signs | strange_words, F.lit(False))
+        return F.struct(m.alias("m"), failed.alias("base_failed"), (~failed & ~strange).alias("kept"))
+
+    return let(let(parts, measured), judged)
+
+
+def keeps(text: Column, limits: Limits = Limits()) -> Column:
+    """Whether a text passes the quality rules."""
+    return measures(text, limits)["kept"]
+
+
+def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits = Limits()) -> DataFrame:
+    """Counts, distances and verdict of every document.
+
+    Returns one row per row of ``docs``: ``id_col``; ``n_words``;
+    ``word_chars`` (characters in words); ``n_symbols`` (characters of
+    ``#*$%&|<>``); ``n_dup_lines``; ``n_repeat_words``; ``class_distance``
+    and ``word_distance`` (NULL without words); ``base_failed`` (too few
+    words, or too many in repeated passages) and ``kept``. A NULL text counts
+    as empty and is rejected like any text with too few words.
+    """
+    judged = docs.select(F.col(id_col).alias("_id"), F.explode(F.array(measures(F.col(text_col), limits))).alias("_m"))
+    return judged.select(F.col("_id").alias(id_col), "_m.m.*", "_m.base_failed", "_m.kept")

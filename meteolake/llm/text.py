@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters that separate words: space and the control characters from tab to carriage return.
@@ -27,3 +27,13 @@ def words(text: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def marked_sample(docs: DataFrame, marks: DataFrame, id_col: str, most: int) -> DataFrame:
+    """The documents named in ``marks`` with its columns, at most ``most`` of them.
+
+    The choice follows a hash of the id, so it is the same on every run. Its
+    bounded size lets it be broadcast: no text is shuffled.
+    """
+    chosen = marks.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most)
+    return docs.join(F.broadcast(chosen), id_col)
