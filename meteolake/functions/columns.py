@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A JSON number, as text: optional minus, digits, optional fraction and exponent.
-JSON_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A wall-clock minute as the service sends it: yyyy-MM-ddTHH:mm.
-MINUTE_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+MINUTE_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 # An ISO calendar date: yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -25,6 +25,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """``text`` parsed as exactly one JSON object, else NULL.
+
+    The text is read as the only element of a list. Text behind the object, a
+    second object, single quotes and bare ``NaN`` then make it malformed; as
+    a text of its own, the parser would accept them.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
 def json_number(c) -> Column:
     """Text holding a number (``65`` or ``"65"`` in the message) as a double.
 
@@ -161,14 +175,14 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-# An IANA region name such as Europe/Paris, Etc/GMT+2 or UTC (no raw offsets).
-IANA_ZONE_PATTERN = r"^[A-Za-z]+(/[A-Za-z0-9_+-]+)*$"
-
-
 def known_zone(zone) -> Column:
-    """True when ``zone`` is an IANA zone name the JVM knows, matched exactly."""
-    z = _col(zone)
-    return z.rlike(IANA_ZONE_PATTERN) & F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), z).isNotNull()
+    """True when ``zone`` is an IANA zone name the JVM knows, matched exactly.
+
+    The JVM's list of about 600 names is read once, when the plan is built;
+    raw offsets such as ``Z`` or ``UTC+1`` are not on it.
+    """
+    names = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds()
+    return _col(zone).isin(sorted(n for n in names if not n.startswith("SystemV/")))
 
 
 def wall_clock_to_instant(ts, zone) -> Column:

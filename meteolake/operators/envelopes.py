@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.feeds import DAILY, ENVELOPE_SCHEMA, HOURLY, HOURLY_MEASURES, FeedSpec
-from meteolake.functions.columns import json_number, natural_id
-
-# Only syntax errors can flag this all-text probe as corrupt, so it tells a
-# malformed body from one whose fields merely have unexpected types.
-_PROBE_SCHEMA = "struct<error: string, _corrupt: string>"
-_PROBE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+from meteolake.functions.columns import json_number, json_object, natural_id
 
 ENVELOPE_STATUSES = ("missing", "malformed", "error", "empty", "ok")
 
@@ -26,10 +21,8 @@ ENVELOPE_STATUSES = ("missing", "malformed", "error", "empty", "ok")
 def is_json_object(text) -> Column:
     """True when ``text`` is a well-formed JSON object, NULL when ``text`` is NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    probe = F.from_json(text, _PROBE_SCHEMA, _PROBE_OPTIONS)
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        probe.isNotNull() & probe["_corrupt"].isNull()
-    )
+    # All fields are read as text, so only bad syntax fails, never an unexpected type.
+    return F.when(text.isNotNull(), json_object(text, "struct<error: string>").isNotNull())
 
 
 def parse_envelope(df: DataFrame, body: str = "body", out: str = "env") -> DataFrame:

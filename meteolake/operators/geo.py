@@ -137,36 +137,6 @@ def nearest_other(spark: SparkSession, probes: DataFrame, coords: DataFrame, rad
     return out
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (either
-    direction). Each round takes, for every node, the smallest label among
-    itself and its neighbours, then jumps each label to its own label
-    (pointer jumping), which shortens chains quickly. Stops when no label
-    changes; each round's labels are checkpointed.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        proposed = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = proposed.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def temperature_correlation(latest: DataFrame, km: float = 50.0, min_slots: int = 24) -> DataFrame:
     """Pearson correlation of temperature for place pairs less than ``km`` apart.
 

@@ -24,6 +24,7 @@ from meteolake.functions.columns import (
     duration_hms,
     iso_date,
     json_number,
+    json_object,
     minute_timestamp,
     percent_to_fraction,
     strict_number,
@@ -76,9 +77,8 @@ def decode(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     null_value, empty_value, malformed_json or missing_id, checked in that
     order. Unknown keys, units included, are ignored. Input columns are kept.
     """
-    schema = message_schema(feed).add("_corrupt", "string")
     value = F.col("value")
-    parsed = F.from_json(value.cast("string"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = json_object(value.cast("string"), message_schema(feed).simpleString())
     # A one-element explode pins the parse: filters on decoded fields cannot
     # be pushed below a generator, so each record is parsed exactly once
     # instead of once per pushed-down predicate and again for the output.
@@ -87,7 +87,7 @@ def decode(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.length(value) == 0, F.lit("empty_value"))
-        .when(m.isNull() | m["_corrupt"].isNotNull(), F.lit("malformed_json"))
+        .when(m.isNull(), F.lit("malformed_json"))
         .when(m["id"].isNull(), F.lit("missing_id"))
     )
     return decoded.withColumn("_reason", reason)

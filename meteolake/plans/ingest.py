@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import fetches
 from meteolake.plans.pipeline import build_messages
 from meteolake.sources.fetch import Fetcher, fetch_all, http_fetcher
-from meteolake.sources.topics import as_topic_frame, publish_to_folder, publish_to_kafka
+from meteolake.sources.topics import append_to_folder, publish_to_kafka
 
 
 def ingest_once(
@@ -64,5 +64,5 @@ def ingest_once(
     if kafka_servers:
         publish_to_kafka(records, kafka_servers)
     elif topic_path:
-        publish_to_folder(as_topic_frame(records.select("topic", "value"), topic_partitions), topic_path)
+        append_to_folder(spark, records.select("topic", "value"), topic_path, topic_partitions)
     return this_run

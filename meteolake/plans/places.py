@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.operators.components import connected_components
 from meteolake.operators import envelopes, fetches, geo
+from meteolake.operators.components import connected_components
 from meteolake.operators import latest as L
+from meteolake.operators.components import connected_components
 from meteolake.operators import messages
 from meteolake.plans import pipeline, reports
 from meteolake.plans.pipeline import ENVELOPE_CTE, PARSE_ENVELOPES_SQL
@@ -123,7 +126,7 @@ def location_clusters(spark: SparkSession, data_dir: str, km: float = 25.0) -> D
     )
     pairs = geo.pairs_within(coords, cands, km, ("latitude", "longitude"), ("c_lat", "c_lon"), strict=True)
     edges = pairs.where(F.col("rep_id") < F.col("c_id")).select(F.col("rep_id").alias("src"), F.col("c_id").alias("dst"))
-    labels = geo.connected_components(spark, coords.select(F.col("rep_id").alias("node")), edges)
+    labels = connected_components(spark, coords.select(F.col("rep_id").alias("node")), edges)
     member = places.join(coords, ["latitude", "longitude"]).join(
         labels.withColumnRenamed("node", "rep_id"), "rep_id"
     )

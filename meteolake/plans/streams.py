@@ -2,14 +2,14 @@
 the table it maintains, read back.
 
 Topic streams read the stored topic frame as a file stream from its earliest
-file. Every run works in a new folder under the shared checkpoint root, with
-a stable checkpoint per feed inside it, so a restart of the same run resumes
-where it stopped.
+file. Every job takes a run folder, which holds its checkpoints and tables:
+called again with the same folder, it goes on where it stopped. Without one, a
+job starts afresh in a new folder under the shared checkpoint root.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,45 +17,50 @@ from pyspark.sql import functions as F
 from meteolake.feeds import DAILY, HOURLY
 from meteolake.operators import envelopes, messages
 from meteolake.plans.pipeline import MESSAGE_CTE, STAMPED_HOURLY_CTE, curated_daily_rows, curated_hourly_rows
-from meteolake.session import new_run_dir, pin_utc, table_path
+from meteolake.session import new_run_dir, pin_utc, read_or_empty, table_path
 from meteolake.sinks.tables import read_data_columns, with_storage_columns, write_batch_partitions
 from meteolake.sources.topics import stream_path, stream_topic_frame
 from meteolake.streaming import stateful
-from meteolake.streaming.feeds import feed_paths, run_feeds, start_feed
+from meteolake.streaming.feeds import AUDIT_SCHEMA, feed_paths, run_feeds, start_feed
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, topics=None, max_files: int | None = None) -> DataFrame:
+# Most topic or response files that one micro-batch takes up, so that a backlog doesn't become one batch.
+FILES_PER_BATCH = 64
+
+
+def _topic_stream(spark: SparkSession, data_dir: str, topics=None, max_files: int = FILES_PER_BATCH) -> DataFrame:
     return stream_topic_frame(spark, table_path(data_dir, "topic_messages"), topics, max_files)
 
 
-def _load_id() -> str:
-    return f"load-{uuid.uuid4().hex[:12]}"
+def _load_id(root: str) -> str:
+    """The load that a run folder stands for; the same on every launch."""
+    return f"load-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
 def run_feed_stream(spark: SparkSession, data_dir: str, feed, root: str | None = None, load_id: str | None = None):
     """Run one feed's stream to the end of its topic; returns the feed's paths."""
     pin_utc(spark)
     root = root or new_run_dir(spark, f"stream_{feed.name}_feed")
-    load_id = load_id or _load_id()
+    load_id = load_id or _load_id(root)
     paths = feed_paths(root, feed, load_id)
     query = start_feed(spark, _topic_stream(spark, data_dir, (feed.topic,)), feed, paths, load_id)
     query.awaitTermination()
     return paths
 
 
-def stream_hourly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_feed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the hourly topic into the hourly table; returns the table's rows."""
-    paths = run_feed_stream(spark, data_dir, HOURLY)
+    paths = run_feed_stream(spark, data_dir, HOURLY, run_dir)
     return read_data_columns(spark, paths.table, "hourly")
 
 
-def stream_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_feed(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the daily topic into the daily table; returns the table's rows."""
-    paths = run_feed_stream(spark, data_dir, DAILY)
+    paths = run_feed_stream(spark, data_dir, DAILY, run_dir)
     return read_data_columns(spark, paths.table, "daily")
 
 
-def run_both_feeds(spark: SparkSession, data_dir: str) -> tuple[str, dict]:
+def run_both_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> tuple[str, dict]:
     """Run both feeds' streams concurrently in one session.
 
     Each feed has its own checkpoint. A feed that fails to start or to run
@@ -63,8 +68,8 @@ def run_both_feeds(spark: SparkSession, data_dir: str) -> tuple[str, dict]:
     ended.
     """
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_both_feeds")
-    load_id = _load_id()
+    root = run_dir or new_run_dir(spark, "stream_both_feeds")
+    load_id = _load_id(root)
     queries, paths, failed = {}, {}, {}
     for feed in (HOURLY, DAILY):
         paths[feed.name] = feed_paths(root, feed, load_id)
@@ -80,30 +85,30 @@ def run_both_feeds(spark: SparkSession, data_dir: str) -> tuple[str, dict]:
     return root, paths
 
 
-def stream_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_both_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows accepted and rejected per feed after running both streams."""
-    root, _ = run_both_feeds(spark, data_dir)
-    audit = spark.read.parquet(f"{root}/audit")
+    root, _ = run_both_feeds(spark, data_dir, run_dir)
+    audit = read_or_empty(spark, f"{root}/audit", AUDIT_SCHEMA)
     return audit.groupBy("feed").agg(
         F.sum("rows").cast("long").alias("accepted"), F.sum("rejected").cast("long").alias("rejected")
     )
 
 
-def microbatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def microbatch_audit(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows written and status of every micro-batch of both feed streams."""
-    root, _ = run_both_feeds(spark, data_dir)
-    audit = spark.read.parquet(f"{root}/audit")
+    root, _ = run_both_feeds(spark, data_dir, run_dir)
+    audit = read_or_empty(spark, f"{root}/audit", AUDIT_SCHEMA)
     return audit.select("feed", "batch_id", "rows", "status")
 
 
-def stream_responses_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_responses_to_tables(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream saved fetches straight into the hourly and daily tables; returns hourly rows."""
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_responses_to_tables")
-    load_id = _load_id()
+    root = run_dir or new_run_dir(spark, "stream_responses_to_tables")
+    load_id = _load_id(root)
     path = table_path(data_dir, "forecast_responses")
     schema = spark.read.parquet(path).schema
-    source = spark.readStream.schema(schema).parquet(stream_path(path))
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = envelopes.parse_envelope(batch.select("response_id", "body")).persist()
@@ -125,14 +130,14 @@ def stream_responses_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_data_columns(spark, f"{root}/tables/hourly", "hourly")
 
 
-def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Records per topic and UTC publish hour, computed on the stream.
 
     Final windows come from the query's append-mode sink; windows still
     open when the input is exhausted come from the query's state.
     """
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_windowed_counts")
+    root = run_dir or new_run_dir(spark, "stream_windowed_counts")
     checkpoint = f"{root}/checkpoint"
     counts = stateful.windowed_counts(_topic_stream(spark, data_dir))
     query = (
@@ -141,7 +146,7 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    final = spark.read.schema(counts.schema).parquet(f"{root}/windows")
+    final = read_or_empty(spark, f"{root}/windows", counts.schema)
     return final.unionByName(stateful.open_window_counts(spark, checkpoint))
 
 
@@ -150,10 +155,10 @@ def _curated_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.curate(source, HOURLY, keep=("timestamp", "partition", "offset"))
 
 
-def stream_dedupe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_ids(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The hourly stream without producer retries (same id within an hour)."""
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_dedupe_ids")
+    root = run_dir or new_run_dir(spark, "stream_dedupe_ids")
     kept = stateful.dedupe_ids(_curated_hourly_stream(spark, data_dir))
     query = (
         kept.writeStream.outputMode("append").format("parquet")
@@ -164,30 +169,31 @@ def stream_dedupe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_data_columns(spark, f"{root}/kept", "hourly")
 
 
-def stream_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_extremes(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running temperature extremes and record count per place, from the hourly stream."""
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_running_extremes")
+    root = run_dir or new_run_dir(spark, "stream_running_extremes")
     agg = stateful.running_extremes(_curated_hourly_stream(spark, data_dir))
     query = (
         agg.writeStream.outputMode("update").foreachBatch(stateful.changelog_writer(f"{root}/changes"))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return stateful.newest_by_batch(spark.read.parquet(f"{root}/changes"), ["latitude", "longitude"])
+    changes = read_or_empty(spark, f"{root}/changes", agg.schema.add("batch_id", "long"))
+    return stateful.newest_by_batch(changes, ["latitude", "longitude"])
 
 
-def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_latest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per place and slot, the most recently published hourly forecast, kept by the stream."""
     pin_utc(spark)
-    root = new_run_dir(spark, "stream_upsert_latest")
+    root = run_dir or new_run_dir(spark, "stream_upsert_latest")
     source = _topic_stream(spark, data_dir, (HOURLY.topic,))
     query = (
         source.writeStream.foreachBatch(stateful.upsert_writer(f"{root}/changes"))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return stateful.upserted_table(spark.read.parquet(f"{root}/changes"))
+    return stateful.upserted_table(read_or_empty(spark, f"{root}/changes", stateful.upsert_schema(spark)))
 
 
 

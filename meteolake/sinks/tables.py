@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.feeds import TABLE_SCHEMAS
+from meteolake.session import read_or_empty
 
 PARTITION_COLUMNS = ("day", "load_id", "batch_id")
 
@@ -82,7 +83,7 @@ def append_rows(rows: DataFrame, path: str, feed: str, load_id: str, batch_id: i
 
 def read_data_columns(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A stored feed table's data columns, in table order."""
-    return spark.read.parquet(path).select(*[f.name for f in TABLE_SCHEMAS[feed].fields])
+    return read_or_empty(spark, path, TABLE_SCHEMAS[feed]).select(*TABLE_SCHEMAS[feed].names)
 
 
 def overwrite_days(rows: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.feeds import TOPIC_FRAME_SCHEMA
+from meteolake.session import read_or_empty
 
 
 def stream_path(path: str) -> str:
@@ -68,7 +69,13 @@ def stream_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*[f.name for f in TOPIC_FRAME_SCHEMA.fields])
+    return from_kafka(reader.load())
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of the Kafka source with the columns of a topic frame."""
+    renamed = records.withColumnRenamed("timestampType", "timestamp_type")
+    return renamed.select(*[f.name for f in TOPIC_FRAME_SCHEMA.fields])
 
 
 def as_topic_frame(messages: DataFrame, partitions: int) -> DataFrame:
@@ -96,6 +103,17 @@ def publish_to_folder(frame: DataFrame, path: str, mode: str = "append") -> None
     frame.select(*[f.name for f in TOPIC_FRAME_SCHEMA.fields]).write.mode(mode).partitionBy("topic").parquet(path)
 
 
+def append_to_folder(spark: SparkSession, messages: DataFrame, path: str, partitions: int) -> None:
+    """Publish keyless messages (topic, value) behind what a file-backed topic holds.
+
+    Offsets go on from the highest one stored in each topic partition.
+    """
+    stored = read_or_empty(spark, path, TOPIC_FRAME_SCHEMA)
+    ends = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+    frame = as_topic_frame(messages, partitions).join(ends, ["topic", "partition"], "left")
+    publish_to_folder(frame.withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0))), path)
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Publish keyless messages (topic, value) to Kafka in bulk from the executors."""
     (

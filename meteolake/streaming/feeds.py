@@ -19,11 +19,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meteolake.feeds import FeedSpec
 from meteolake.operators import messages
 from meteolake.sinks.tables import with_storage_columns, write_batch_partitions
 
+AUDIT_SCHEMA = StructType([
+    StructField("feed", StringType()),
+    StructField("batch_id", LongType()),
+    StructField("rows", LongType()),
+    StructField("rejected", LongType()),
+    StructField("status", StringType()),
+    StructField("load_id", StringType()),
+])
+
+
 @dataclass(frozen=True)
 class FeedPaths:
     """Where one feed's stream keeps its table, rejects, audit and checkpoint."""
@@ -91,7 +102,7 @@ def batch_writer(
 def _audit(spark, path, feed, load_id, batch_id, rows, rejected, status) -> None:
     row = spark.createDataFrame(
         [(feed, int(batch_id), int(rows), int(rejected), status, load_id)],
-        "feed string, batch_id bigint, rows bigint, rejected bigint, status string, load_id string",
+        AUDIT_SCHEMA,
     )
     write_batch_partitions(row, path, ("feed", "load_id", "batch_id"))
 

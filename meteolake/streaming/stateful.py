@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from meteolake.feeds import HOURLY, HOURLY_TABLE_SCHEMA
+from meteolake.feeds import HOURLY, HOURLY_TABLE_SCHEMA, TOPIC_FRAME_SCHEMA
 from meteolake.operators import messages
 from meteolake.sinks.tables import write_batch_partitions
 
@@ -48,7 +48,8 @@ def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 _DEDUPE_KEEP = pd.Timedelta(hours=1)
-DEDUPE_MIN_BUCKETS = 8
+# Fixed for good: a checkpoint's state is kept by bucket, so another number would lose track of ids.
+DEDUPE_BUCKETS = 64
 
 
 def _dedupe_bucket(key, frames, state):
@@ -88,19 +89,15 @@ def _dedupe_bucket(key, frames, state):
         yield kept
 
 
-def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes", buckets: int | None = None) -> DataFrame:
+def dedupe_ids(curated: DataFrame, lateness: str = "10 minutes", buckets: int = DEDUPE_BUCKETS) -> DataFrame:
     """Drop hourly records whose id was kept within the previous hour of publish time.
 
     ``curated`` carries the table columns plus timestamp, partition and offset.
     State is keyed by a hash bucket of the id rather than by the id itself,
     so each micro-batch makes one Arrow-batched Python call per bucket
     instead of one per record; within a bucket the rule is applied per id.
-    ``buckets`` defaults to twice the shuffle partitions, so every task holds
-    a couple of buckets.
+    ``buckets`` must stay the same for the life of a checkpoint.
     """
-    if buckets is None:
-        parts = int(curated.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = max(DEDUPE_MIN_BUCKETS, 2 * parts)
     out_schema = T.StructType(
         list(HOURLY_TABLE_SCHEMA.fields)
         + [
@@ -170,13 +167,21 @@ def latest_published(rows: DataFrame) -> DataFrame:
     )
 
 
+def _newest_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    curated = messages.curate(messages.feed_messages(batch, HOURLY), HOURLY, keep=PUBLISH_ORDER)
+    return latest_published(curated).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def upsert_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the upsert change log."""
+    return _newest_of_batch(spark.createDataFrame([], TOPIC_FRAME_SCHEMA), 0).schema
+
+
 def upsert_writer(path: str):
     """``foreachBatch`` function merging each batch's newest records into a change log."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        curated = messages.curate(messages.feed_messages(batch, HOURLY), HOURLY, keep=PUBLISH_ORDER)
-        newest = latest_published(curated).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_partitions(newest, path, ("batch_id",))
+        write_batch_partitions(_newest_of_batch(batch, batch_id), path, ("batch_id",))
 
     return write
 
