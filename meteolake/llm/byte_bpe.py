@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -65,15 +66,23 @@ def longest_prefix(token: bytes, ranks: dict[bytes, int]) -> int | None:
 
 
 class Remembered(dict):
-    """What ``work_out`` gives for each key, kept until there are too many."""
+    """What ``work_out`` gives for each key.
 
-    def __init__(self, work_out: Callable):
+    When there are too many keys, only those asked for since the last time
+    stay, so that frequent ones are never worked out again.
+    """
+
+    def __init__(self, work_out: Callable, most: int = 0):
         super().__init__()
-        self.work_out = work_out
+        self.work_out, self.most = work_out, most or REMEMBERED
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.work_out(key)
-        if len(self) >= REMEMBERED:
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
+        if len(self) * 2 >= self.most:
+            self.older = dict(self)
             self.clear()
         if not isinstance(key, str) or len(key) <= REMEMBERED_LENGTH:
             self[key] = value
@@ -91,6 +100,7 @@ class Encoder:
         for token, i in reachable.items():
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
+        self.sizes = {i: len(token) for token, i in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self.shorter = {i: longest_prefix(token, reachable) for token, i in reachable.items()}
         self.compatible = Remembered(self._fit)
@@ -106,32 +116,34 @@ class Encoder:
         if piece in self.ranks:
             return [self.ranks[piece]]
         letters, longest_match = piece.decode("latin-1"), self.automaton.iter_long
-        tokens, shorter, compatible = self.tokens, self.shorter, self.compatible
+        sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
         chosen: list[int] = []
         closed: set[int] = set()
         at = 0
-        while at < len(piece):
+        last = len(piece)
+        while at < last:
             token = next(longest_match(letters[at : at + self.longest]))[1]
             while True:
                 while token is not None:
-                    end = at + len(tokens[token])
+                    end = at + sizes[token]
                     if end not in closed and (not chosen or compatible[chosen[-1], token]):
                         break
                     token = shorter[token]
                 if token is not None:
                     break
                 closed.add(at)
-                last = chosen.pop()
-                at -= len(tokens[last])
-                token = shorter[last]
+                given_up = chosen.pop()
+                at -= sizes[given_up]
+                token = shorter[given_up]
             chosen.append(token)
             at = end
         return chosen
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        pieces = PIECES.findall(chunk)
+        # Letters behind at most one space, by far the most frequent chunks, are one piece.
+        pieces = [chunk] if chunk.removeprefix(" ").isalpha() else PIECES.findall(chunk)
         ids = [i for piece in pieces for i in self.encode_piece(piece.encode("utf-8", "replace"))]
-        return np.array(ids, dtype=ID_TYPE).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers."""
