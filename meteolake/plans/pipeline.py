@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.feeds import DAILY, HOURLY, PERCENT_MEASURES
+from meteolake.feeds import DAILY, HOURLY, PERCENT_MEASURES, REJECTS_SCHEMA
 from meteolake.functions.columns import (
     clock_time,
     day_label,
@@ -19,7 +19,9 @@ from meteolake.functions.columns import (
     percent_to_fraction,
 )
 from meteolake.operators import envelopes, messages
-from meteolake.session import pin_utc, read_table
+from meteolake.session import new_run_dir, pin_utc, read_table
+from meteolake.sinks.tables import append_rows, read_data_columns
+from meteolake.sources.topics import append_to_folder
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +57,29 @@ def build_messages(responses: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every saved fetch into records on the hourly and daily topics."""
+def ingest_forecasts(spark: SparkSession, data_dir: str, topic_partitions: int = 8) -> DataFrame:
+    """Publish every saved fetch as records of the hourly and daily topics; returns the records.
+
+    The records are saved first, so that fetches are parsed once.
+    """
     pin_utc(spark)
-    built = build_messages(read_table(spark, data_dir, "forecast_responses"))
-    return built.select("topic", "response_id", "pos", "slot", "id", "value")
+    built = build_messages(read_table(spark, data_dir, "forecast_responses")).drop("key")
+    path = new_run_dir(spark, "ingest_forecasts")
+    built.write.parquet(f"{path}/records")
+    records = spark.read.schema(built.schema).parquet(f"{path}/records")
+    append_to_folder(spark, records.select("topic", "value"), f"{path}/topics", topic_partitions)
+    return records.select("topic", "response_id", "pos", "slot", "id", "value")
 
 
-def curated_hourly_rows(rows: DataFrame) -> DataFrame:
-    """Unnested hourly rows typed and formatted as the hourly table holds them."""
+def curated_hourly_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unnested hourly rows typed and formatted as the hourly table holds them, behind ``keep`` columns."""
     ts = minute_timestamp(F.col("time"))
     measures = [
         (percent_to_fraction(F.col(m)) if m in PERCENT_MEASURES else F.col(m)).alias(m)
         for m in HOURLY.measures
     ]
     return rows.select(
+        *keep,
         "id",
         day_label(ts).alias("time_text"),
         ts.alias("time_ts"),
@@ -81,9 +91,10 @@ def curated_hourly_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def curated_daily_rows(rows: DataFrame) -> DataFrame:
-    """Unnested daily rows typed and formatted as the daily table holds them."""
+def curated_daily_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unnested daily rows typed and formatted as the daily table holds them, behind ``keep`` columns."""
     return rows.select(
+        *keep,
         "id",
         F.col("date").alias("date_text"),
         iso_date(F.col("date")).alias("date_ts"),
@@ -99,10 +110,12 @@ def curated_daily_rows(rows: DataFrame) -> DataFrame:
 
 
 def load_responses_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved fetches straight to curated hourly rows, without topics."""
+    """Append saved fetches straight to the hourly table, without topics; returns the table's rows."""
     pin_utc(spark)
     rows = envelopes.unnest_hourly(read_table(spark, data_dir, "forecast_responses"))
-    return curated_hourly_rows(envelopes.with_natural_id(rows, HOURLY))
+    path = new_run_dir(spark, "load_responses_direct")
+    append_rows(curated_hourly_rows(envelopes.with_natural_id(rows, HOURLY)), path, "hourly", "direct")
+    return read_data_columns(spark, path, "hourly")
 
 
 def curate_hourly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +131,13 @@ def curate_daily_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record of either feed that cannot be loaded, with the reason."""
+    """Write every topic record of either feed that cannot be loaded to a rejects table, with the reason."""
     pin_utc(spark)
-    frame = read_table(spark, data_dir, "topic_messages")
-    parts = [messages.rejects(messages.feed_messages(frame, feed), feed) for feed in (HOURLY, DAILY)]
-    return parts[0].unionByName(parts[1])
+    records = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(HOURLY.topic, DAILY.topic))
+    path = new_run_dir(spark, "quarantine_messages")
+    # What makes a record unusable is the same in both feeds, so one pass serves both.
+    messages.rejects(records, HOURLY).write.parquet(path)
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
 # A JSON number as text, the only text a measure cell accepts.

@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.operators.components import connected_components
 from meteolake.operators import envelopes, fetches, geo
 from meteolake.operators.components import connected_components
 from meteolake.operators import latest as L
-from meteolake.operators.components import connected_components
 from meteolake.operators import messages
 from meteolake.plans import pipeline, reports
 from meteolake.plans.pipeline import ENVELOPE_CTE, PARSE_ENVELOPES_SQL

@@ -66,10 +66,20 @@ def with_storage_columns(rows: DataFrame, feed: str, load_id: str, batch_id: int
     )
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` brought together by ``day``, so that a write makes few files per day.
+
+    Adaptive execution splits a day that is too large for one task and joins
+    small ones.
+    """
+    return rows.hint("rebalance", "day")
+
+
 def write_batch_partitions(rows: DataFrame, path: str, partition_cols=PARTITION_COLUMNS) -> None:
     """Write rows replacing only the partitions they fall in (idempotent per batch)."""
+    together = by_day(rows) if "day" in partition_cols else rows
     (
-        rows.write.mode("overwrite")
+        together.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -81,16 +91,17 @@ def append_rows(rows: DataFrame, path: str, feed: str, load_id: str, batch_id: i
     write_batch_partitions(with_storage_columns(rows, feed, load_id, batch_id), path)
 
 
+def write_days(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table by ``day``; returns its other columns, read back."""
+    by_day(rows).write.partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*[c for c in rows.columns if c != "day"])
+
+
 def read_data_columns(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A stored feed table's data columns, in table order."""
     return read_or_empty(spark, path, TABLE_SCHEMAS[feed]).select(*TABLE_SCHEMAS[feed].names)
 
 
-def overwrite_days(rows: DataFrame, path: str) -> None:
-    """Replace the ``day`` partitions present in ``rows``; other days stay untouched."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-
-
 def compact_day_partitions(
     spark: SparkSession, source: str, target: str, rows_per_file: int = 5_000_000
 ) -> DataFrame:
