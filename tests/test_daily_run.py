@@ -1,27 +1,39 @@
 """Running a day again replaces its rows, and history keeps only real changes."""
 
 import datetime as dt
-import os
+import json
 
 from pyspark.sql import functions as F
 
 from meteolake.feeds import HOURLY_MEASURES
-from meteolake.plans.daily_run import report_run
+from meteolake.plans.daily_run import write_run_reports
 from meteolake.plans.history import validity_periods
-from meteolake.session import new_run_dir, read_table
+from meteolake.session import new_run_dir
 
 
-def test_run_of_one_day_can_be_repeated(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    root = new_run_dir(spark, "test_report_run")
-    day = read_table(spark, data_dir, "forecast_responses").select(F.max("run_date")).first()[0]
-    first = report_run(spark, data_dir, root, day).collect()
-    loaded = spark.read.parquet(f"{root}/hourly").count()
-    again = report_run(spark, data_dir, root, day).collect()
-    assert {r.run_date for r in first} == {day}
-    assert any(r.status == "ok" and r.hours > 0 for r in first)
-    assert sorted(map(str, first)) == sorted(map(str, again))
-    assert spark.read.parquet(f"{root}/hourly").count() == loaded > 0
+def test_run_of_one_day_can_be_repeated(spark):
+    # Made-up registry and fetches: one place answers on the second try, one fails, one isn't asked, one isn't active.
+    day, at = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5, 6)
+    body = json.dumps({
+        "latitude": 1.0, "longitude": 2.0,
+        "hourly": {"time": ["2026-01-05T00:00", "2026-01-05T01:00", "2026-01-06T00:00"], "temperature_2m": [3, -1, 9]},
+        "daily": {"time": ["2026-01-05"], "sunrise": ["2026-01-05T07:30"]},
+    })
+    responses = spark.createDataFrame(
+        [(1, 1, day, at, 500, None), (2, 1, day, at, 200, body), (3, 2, day, at, None, None)],
+        "response_id long, location_id long, run_date date, requested_at timestamp, http_status int, body string",
+    )
+    places = spark.createDataFrame(
+        [(1, "A", True), (2, "B", True), (3, "C", True), (4, "D", False)], "location_id long, name string, active boolean"
+    )
+    root, run_dates = new_run_dir(spark, "test_run"), responses.select("run_date").distinct()
+    for _ in range(2):
+        report = write_run_reports(spark, responses, places, run_dates, root).orderBy("location_id").collect()
+        found = [(r.name, r.status, r.hours, r.t_min, r.t_max, r.sunrise_time) for r in report]
+        assert found == [
+            ("A", "ok", 2, -1.0, 3.0, "07:30:00"), ("B", "failed", 0, None, None, None), ("C", "not_fetched", 0, None, None, None)
+        ]
+        assert spark.read.parquet(f"{root}/hourly").count() == 3
 
 
 def test_loading_the_same_values_starts_no_new_period(spark):
