@@ -54,6 +54,9 @@ WORD_SHARES = {
     },
 }
 
+# Prose of any of the languages has at least this share of common words.
+LEAST_COMMON = min(sum(shares.values()) for shares in WORD_SHARES.values())
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -66,6 +69,9 @@ class Limits:
     class_least_chars: int = 200
     word_distance: float = 0.35
     word_least_words: int = 150
+    # For texts with fewer common words than prose. One without any is only 0.303 from the nearest language.
+    rare_distance: float = 0.28
+    rare_least_words: int = 100
 
 
 def _windows(found: Column, size: int) -> Column:
@@ -147,8 +153,8 @@ def class_distance(counts: Column) -> Column:
     return F.least(*[divergence(counts, F.array(*map(F.lit, shares))) for shares in CLASS_SHARES.values()])
 
 
-def word_distance(found: Column) -> Column:
-    """Distance of the common words among ``found`` from the nearest language.
+def common_words(found: Column) -> Column:
+    """Number of common words of any language among ``found``, and their distance from the nearest language.
 
     Only words in lower case without adjoining signs count as common.
     """
@@ -162,7 +168,7 @@ def word_distance(found: Column) -> Column:
             listed = [F.get(counts, F.lit(every.index(w))) for w in shares]
             histogram = F.array(*listed, total - reduce(add, listed))
             distances.append(divergence(histogram, F.array(*map(F.lit, [*shares.values(), 1 - sum(shares.values())]))))
-        return F.least(*distances)
+        return F.struct(F.aggregate(counts, F.lit(0.0), add).alias("number"), F.least(*distances).alias("distance"))
 
     return let(F.array(*times), nearest)
 
@@ -184,15 +190,19 @@ def measures(text_col: Column, limits: Limits = Limits()) -> Column:
             repeated_lines(d["text"]).cast("long").alias("n_dup_lines"),
             repeated_words(d["words"], limits.window_words).cast("long").alias("n_repeat_words"),
             let(histogram, class_distance).alias("class_distance"),
-            word_distance(d["words"]).alias("word_distance"),
+            common_words(d["words"]).alias("common"),
         )
 
     def judged(m: Column) -> Column:
         failed = (m["n_words"] < limits.least_words) | (100 * m["n_repeat_words"] > limits.repeated_percent * m["n_words"])
         strange_signs = (m["word_chars"] >= limits.class_least_chars) & (m["class_distance"] > limits.class_distance)
-        strange_words = (m["n_words"] >= limits.word_least_words) & (m["word_distance"] > limits.word_distance)
-        strange = F.coalesce(strange_signs | strange_words, F.lit(False))
-        return F.struct(m.alias("m"), failed.alias("base_failed"), (~failed & ~strange).alias("kept"))
+        distance = m["common"]["distance"]
+        strange_words = (m["n_words"] >= limits.word_least_words) & (distance > limits.word_distance)
+        few_common = m["common"]["number"] < LEAST_COMMON * m["n_words"]
+        rare_words = (m["n_words"] >= limits.rare_least_words) & few_common & (distance > limits.rare_distance)
+        strange = F.coalesce(strange_signs | strange_words | rare_words, F.lit(False))
+        shown = m.withField("word_distance", distance).dropFields("common")
+        return F.struct(shown.alias("m"), failed.alias("base_failed"), (~failed & ~strange).alias("kept"))
 
     return let(let(parts, measured), judged)
 

@@ -58,3 +58,15 @@ def test_prose_stays_and_junk_goes(spark):
     got = quality_rules.quality_measures(docs, "doc_id", "text").orderBy("doc_id").collect()
     assert [r.kept for r in got] == [True, False, False, False]
     assert quality_rules.quality_measures(docs.limit(0), "doc_id", "text").collect() == []
+
+
+def test_long_text_without_common_words_goes(spark):
+    """Rare words in sentences: neither their signs nor repeats tell them from prose."""
+    rng = random.Random(2)
+    parts = ["river", "window", "morning", "letter", "question", "field", "silver", "number", "market", "teacher"]
+    rare = [rng.choice(parts) + rng.choice(parts) for _ in range(400)]
+    sentences = " ".join(" ".join(rare[i : i + 8]).capitalize() + "." for i in range(0, 400, 8))
+    docs = spark.createDataFrame([(1, sentences)], "doc_id long, text string")
+    row = quality_rules.quality_measures(docs, "doc_id", "text").first()
+    assert not row.base_failed and row.class_distance < quality_rules.Limits().class_distance
+    assert not row.kept
