@@ -134,7 +134,8 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | No
     """Records per topic and UTC publish hour, computed on the stream.
 
     Final windows come from the query's append-mode sink; windows still
-    open when the input is exhausted come from the query's state.
+    open when the input is exhausted come from the query's state. Records
+    count however late their file is taken up.
     """
     pin_utc(spark)
     root = run_dir or new_run_dir(spark, "stream_windowed_counts")
@@ -147,7 +148,8 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | No
     )
     query.awaitTermination()
     final = read_or_empty(spark, f"{root}/windows", counts.schema)
-    return final.unionByName(stateful.open_window_counts(spark, checkpoint))
+    every = final.unionByName(stateful.open_window_counts(spark, checkpoint))
+    return every.groupBy("topic", "window_start").agg(F.sum("records").alias("records"))
 
 
 def _curated_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,48 @@ from meteolake.operators import messages
 from meteolake.sinks.tables import write_batch_partitions
 
 
+def _partial_counts(frames):
+    """Records per topic and window of each Arrow batch, with the newest publish time."""
+    for pdf in frames:
+        grouped = pdf.groupby(["topic", "window_start"])["timestamp"]
+        yield grouped.agg(records="size", newest="max").reset_index()
+
+
+def _closing_counts(length: pd.Timedelta):
+    """State function that adds up one topic's windows and gives out those behind the watermark."""
+
+    def count(key, frames, state):
+        counts = pd.concat(list(frames)).groupby("window_start")["records"].sum()
+        if state.exists:
+            starts, records = state.get
+            counts = counts.add(pd.Series(list(records), pd.to_datetime(list(starts)), "int64"), fill_value=0).astype("int64")
+        final = counts.index + length <= pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
+        still_open = counts[~final]
+        state.update((list(still_open.index.to_pydatetime()), still_open.tolist()))
+        if final.any():
+            yield pd.DataFrame({"topic": key[0], "window_start": counts.index[final], "records": counts[final].to_numpy()})
+
+    return count
+
+
 def windowed_counts(source: DataFrame, lateness: str = "10 minutes", size: str = "1 hour") -> DataFrame:
     """Records per topic and publish-time window; a window is emitted once final.
 
-    The watermark trails the newest publish time by ``lateness``; records
-    that are out of order by less than that still count.
+    The watermark trails the newest publish time by ``lateness``. Records
+    that come when their window is already final are emitted as a further
+    row of that window, so the sum over its rows counts every record. Spark's
+    own windowed aggregate would drop them.
     """
+    result = "topic string, window_start timestamp, records long"
+    stamped = source.select("topic", F.window("timestamp", size)["start"].alias("window_start"), "timestamp")
+    partial = stamped.mapInPandas(_partial_counts, f"{result}, newest timestamp")
     return (
-        source.withWatermark("timestamp", lateness)
-        .groupBy("topic", F.window("timestamp", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select("topic", F.col("w.start").alias("window_start"), "records")
+        partial.withWatermark("newest", lateness)
+        .groupBy("topic")
+        .applyInPandasWithState(
+            _closing_counts(pd.Timedelta(size)), result, "starts array<timestamp>, records array<long>", "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
 
@@ -40,11 +71,11 @@ def open_window_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     windows are not final and may still grow when the stream resumes.
     """
     state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
+    held = state.select(
         F.col("key.topic").alias("topic"),
-        F.col("key.window.start").alias("window_start"),
-        F.col("value.count").cast("long").alias("records"),
+        F.explode(F.arrays_zip("value.groupState.starts", "value.groupState.records")).alias("w"),
     )
+    return held.select("topic", F.col("w.starts").alias("window_start"), F.col("w.records").alias("records"))
 
 
 _DEDUPE_KEEP = pd.Timedelta(hours=1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.feeds import TOPIC_FRAME_SCHEMA
 from meteolake.plans import pipeline, streams
 from meteolake.session import new_run_dir, read_table, table_path
+from meteolake.sources.topics import stream_topic_frame
 
 JOBS = {
     "stream_hourly_feed": pipeline.curate_hourly_messages,
@@ -73,3 +74,15 @@ def test_retries_are_known_after_a_restart_with_other_parallelism(spark):
         assert kept.count() == kept.select("id").distinct().count() == 100
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_windows_count_files_out_of_publish_order(spark, monkeypatch):
+    """Made-up records, one an hour and file, the newest taken up first and each file by a batch of its own."""
+    data = new_run_dir(spark, "test_disorder_data")
+    topic = table_path(data, "topic_messages")
+    for hour in (9, 6, 3, 0):
+        row = ("weather_hourly", 0, hour, datetime(2026, 3, 1, hour), 0, None, None)
+        spark.createDataFrame([row], TOPIC_FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    monkeypatch.setattr(streams, "_topic_stream", lambda spark, data_dir: stream_topic_frame(spark, topic, None, 1))
+    counts = streams.stream_windowed_counts(spark, data).collect()
+    assert sorted((r.window_start.hour, r.records) for r in counts) == [(0, 1), (3, 1), (6, 1), (9, 1)]
