@@ -28,7 +28,7 @@ from meteolake.streaming.feeds import AUDIT_SCHEMA, feed_paths, run_feeds, start
 FILES_PER_BATCH = 64
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, topics=None, max_files: int = FILES_PER_BATCH) -> DataFrame:
+def _topic_stream(spark: SparkSession, data_dir: str, topics=None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     return stream_topic_frame(spark, table_path(data_dir, "topic_messages"), topics, max_files)
 
 
@@ -152,16 +152,21 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, run_dir: str | No
     return every.groupBy("topic", "window_start").agg(F.sum("records").alias("records"))
 
 
-def _curated_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = _topic_stream(spark, data_dir, (HOURLY.topic,))
+def _curated_hourly_stream(spark: SparkSession, data_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    source = _topic_stream(spark, data_dir, (HOURLY.topic,), max_files)
     return messages.curate(source, HOURLY, keep=("timestamp", "partition", "offset"))
 
 
 def stream_dedupe_ids(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The hourly stream without producer retries (same id within an hour)."""
+    """The hourly stream without producer retries (same id within an hour).
+
+    Which record is the retry depends on publish order, and files may come in
+    any other. So a launch takes up all waiting files as one batch, which is
+    put in order as a whole.
+    """
     pin_utc(spark)
     root = run_dir or new_run_dir(spark, "stream_dedupe_ids")
-    kept = stateful.dedupe_ids(_curated_hourly_stream(spark, data_dir))
+    kept = stateful.dedupe_ids(_curated_hourly_stream(spark, data_dir, max_files=None))
     query = (
         kept.writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/kept").option("checkpointLocation", f"{root}/checkpoint")

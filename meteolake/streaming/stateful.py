@@ -89,7 +89,8 @@ def _dedupe_bucket(key, frames, state):
     State holds, for every id of the bucket kept within the last hour of
     event time, its last kept publish time. Records are taken in (timestamp,
     partition, offset) order; a record is dropped when its id was kept at
-    most an hour before it. Ids seen once in the batch and absent from state
+    most an hour before it. A record older than the remembered one, from a
+    file that came late, is no retry of it. Ids seen once in the batch and absent from state
     are kept without a Python loop; entries an hour behind the watermark are
     pruned, so state is bounded by an hour of distinct ids.
     """
@@ -103,12 +104,14 @@ def _dedupe_bucket(key, frames, state):
     stamps = pd.to_datetime(pdf["timestamp"])
     repeated = pdf["id"].duplicated(keep=False) | pdf["id"].isin(last.keys())
     keep = ~repeated
+    newest = {}
     for i in pdf.index[repeated]:
         rid, ts = pdf.at[i, "id"], stamps.iat[i]
-        prev = last.get(rid)
-        if prev is None or ts - prev > _DEDUPE_KEEP:
+        before = [kept[rid] for kept in (last, newest) if rid in kept]
+        if not any(pd.Timedelta(0) <= ts - prev <= _DEDUPE_KEEP for prev in before):
             keep.iat[i] = True
-            last[rid] = ts
+            newest[rid] = ts
+    last.update({rid: max(ts, last.get(rid, ts)) for rid, ts in newest.items()})
     last.update(zip(pdf.loc[~repeated, "id"], stamps[~repeated]))
     watermark_ms = state.getCurrentWatermarkMs()
     if watermark_ms > 0:

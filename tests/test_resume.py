@@ -1,5 +1,6 @@
 """Stream jobs that are called again with the same run folder."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -86,3 +87,30 @@ def test_windows_count_files_out_of_publish_order(spark, monkeypatch):
     monkeypatch.setattr(streams, "_topic_stream", lambda spark, data_dir: stream_topic_frame(spark, topic, None, 1))
     counts = streams.stream_windowed_counts(spark, data).collect()
     assert sorted((r.window_start.hour, r.records) for r in counts) == [(0, 1), (3, 1), (6, 1), (9, 1)]
+
+
+def test_retries_in_files_out_of_publish_order(spark):
+    """Made-up records of one id in 66 files, more than other streams take up at once, the newest in the oldest file."""
+    data = new_run_dir(spark, "test_retry_data")
+    topic = table_path(data, "topic_messages")
+    rows = [
+        ("weather_hourly", 0, k, datetime(2026, 3, 1) + timedelta(minutes=40 * k), 0, None, bytearray(b'{"id": "r"}'))
+        for k in range(66)
+    ]
+    spark.createDataFrame(rows, TOPIC_FRAME_SCHEMA).repartitionByRange(66, "offset").write.parquet(topic)
+    for file, first in spark.read.parquet(topic).groupBy(F.input_file_name()).agg(F.min("offset")).collect():
+        os.utime(file.removeprefix("file://"), (1_700_000_000 - first,) * 2)
+    assert streams.stream_dedupe_ids(spark, data).count() == 33
+
+
+def test_older_records_of_a_later_batch_are_no_retries(spark):
+    """Made-up records of one id, the later ones in the first launch."""
+    data, run = new_run_dir(spark, "test_older_data"), new_run_dir(spark, "test_older_run")
+    for offset, minutes in enumerate(([600, 610], [0, 10, 120])):
+        rows = [
+            ("weather_hourly", offset, m, datetime(2026, 3, 1) + timedelta(minutes=m), 0, None, bytearray(b'{"id": "r"}'))
+            for m in minutes
+        ]
+        spark.createDataFrame(rows, TOPIC_FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(data, "topic_messages"))
+        kept = streams.stream_dedupe_ids(spark, data, run)
+    assert kept.count() == 3
