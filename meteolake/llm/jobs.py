@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import (
-    byte_bpe, exact_dedup, packing, piece_counts, quality_classifier, quality_rules, simhash, toxicity,
+    byte_bpe, embedding_dedup, exact_dedup, packing, piece_counts, quality_classifier, quality_rules, simhash, toxicity,
 )
 from meteolake.llm.text import lower_ascii
 from meteolake.session import read_table
@@ -108,3 +108,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), quality_classifier.quality(F.col("text"), classifier).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies of every embedding among those of its label: their number and the group's smallest id."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")

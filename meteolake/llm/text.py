@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # The characters that separate words: space and the control characters from tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
+# For Python texts: A-Z in lower case, every other character as it is.
+ASCII_TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def lower_ascii(text: Column) -> Column:
