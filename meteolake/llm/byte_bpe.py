@@ -37,7 +37,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 ID_TYPE = np.dtype("<u4")
 # Most entries a worker remembers of each kind, and the longest text it remembers.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 REMEMBERED_LENGTH = 64
 
 
@@ -116,33 +116,47 @@ class Encoder:
         if piece in self.ranks:
             return [self.ranks[piece]]
         letters, longest_match = piece.decode("latin-1"), self.automaton.iter_long
-        sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
+        compatible = self.compatible
         chosen: list[int] = []
+        # Most pieces are covered by longest matches alone.
+        for _, token in longest_match(letters):
+            if chosen and not compatible[chosen[-1], token]:
+                return self._backtrack(letters, chosen, token)
+            chosen.append(token)
+        return chosen
+
+    def _backtrack(self, letters: str, chosen: list[int], token: int | None) -> list[int]:
+        """Cover ``letters`` to the end, from behind the tokens ``chosen`` so far, which may give way.
+
+        ``token`` is the longest match there.
+        """
+        longest_match, sizes, shorter, compatible = self.automaton.iter_long, self.sizes, self.shorter, self.compatible
         closed: set[int] = set()
-        at = 0
-        last = len(piece)
-        while at < last:
-            token = next(longest_match(letters[at : at + self.longest]))[1]
-            while True:
-                while token is not None:
-                    end = at + sizes[token]
-                    if end not in closed and (not chosen or compatible[chosen[-1], token]):
-                        break
-                    token = shorter[token]
-                if token is not None:
+        at, last = sum(map(sizes.__getitem__, chosen)), len(letters)
+        while True:
+            while token is not None:
+                end = at + sizes[token]
+                if end not in closed and (not chosen or compatible[chosen[-1], token]):
                     break
+                token = shorter[token]
+            if token is None:
                 closed.add(at)
                 given_up = chosen.pop()
                 at -= sizes[given_up]
                 token = shorter[given_up]
+                continue
             chosen.append(token)
             at = end
-        return chosen
+            if at == last:
+                return chosen
+            token = next(longest_match(letters, at))[1]
 
     def _encode_chunk(self, chunk: str) -> bytes:
         # Letters behind at most one space, by far the most frequent chunks, are one piece.
         pieces = [chunk] if chunk.removeprefix(" ").isalpha() else PIECES.findall(chunk)
-        ids = [i for piece in pieces for i in self.encode_piece(piece.encode("utf-8", "replace"))]
+        if len(pieces) > 1:
+            return b"".join(map(self.chunks.__getitem__, pieces))
+        ids = self.encode_piece(chunk.encode("utf-8", "replace"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
@@ -191,5 +205,9 @@ def decode(packed: Column, vocabulary: Broadcast) -> Column:
 
 
 def with_tokens(docs: DataFrame, text_col: str, vocabulary: Broadcast, to: str = "token_ids") -> DataFrame:
-    """``docs`` with the packed token ids of ``text_col`` in column ``to``, which is replaced if there."""
-    return docs.withColumn(to, encode(F.col(text_col), vocabulary))
+    """``docs`` with the packed token ids of ``text_col`` in column ``to``, which is replaced if there.
+
+    The ids stand behind a generator of one element: without it, Spark would
+    encode the texts again for every expression that uses the ids.
+    """
+    return docs.withColumn(to, F.explode(F.array(encode(F.col(text_col), vocabulary))))
