@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.text import lower_ascii
+from meteolake.llm.text import keep_rows, lower_ascii, row_key
 from meteolake.session import shared_root
 
 
@@ -56,6 +56,10 @@ def exact_duplicates(docs: DataFrame, id_col: str, text_col: str, keep_largest:
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str, text_col: str, keep_largest: bool = False) -> DataFrame:
-    """The documents that stay, with all columns of ``docs``."""
-    stay = _groups(docs, id_col, text_col, keep_largest).select(F.col("keep_id").alias("_kept")).distinct()
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["_kept"]), "left_semi")
+    """One document of each group of equal texts, with all columns of ``docs``.
+
+    A row stays for its id and text together, so another text under the same id
+    saves no copy. Of rows that repeat both, one stays.
+    """
+    stay = _groups(docs, id_col, text_col, keep_largest).select(row_key(F.col("keep_id"), F.col("text_sha256")).alias("_row"))
+    return keep_rows(docs, row_key(F.col(id_col), F.sha2(_text(text_col), 256)), stay)

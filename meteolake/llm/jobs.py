@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from meteolake.llm import (
     byte_bpe, embedding_dedup, exact_dedup, packing, piece_counts, quality_classifier, quality_rules, simhash, toxicity,
 )
-from meteolake.llm.text import lower_ascii
 from meteolake.session import read_table
 
 # Room of a training sequence in bytes of text, about 8,000 tokens of ordinary prose.
@@ -34,16 +33,17 @@ def _held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
-def pack_corpus(docs: DataFrame) -> DataFrame:
-    """Documents packed by bytes; no sequence has two of one source or two copies of one text."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    copies = F.when(text != "", F.md5(lower_ascii(text)))
-    return packing.pack_documents(docs, "doc_id", F.octet_length(text), F.col("source"), copies, SEQUENCE_BYTES)
+def pack_corpus(docs: DataFrame, n_bytes: Column, near_copies: Column) -> DataFrame:
+    """Documents packed by bytes; no sequence has two of one source or of one group of near copies."""
+    return packing.pack_documents(docs, "doc_id", n_bytes, F.col("source"), near_copies, SEQUENCE_BYTES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of all documents: one row per piece of a document."""
-    return pack_corpus(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_documents(spark, data_dir).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    sized = docs.select("doc_id", "source", F.octet_length("text").alias("n_bytes")).join(groups, "doc_id", "left").checkpoint()
+    return pack_corpus(sized, F.col("n_bytes"), F.when(F.col("n_bytes") > 0, F.col("component_id")))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,10 +217,11 @@ def quality_measures(docs: DataFrame, id_col: str, text_col: str, limits: Limits
 
     Returns one row per row of ``docs``: ``id_col``; ``n_words``;
     ``word_chars`` (characters in words); ``n_symbols`` (characters of
-    ``#*$%&|<>``); ``n_dup_lines``; ``n_repeat_words``; ``class_distance``
-    and ``word_distance`` (NULL without words); ``base_failed`` (too few
-    words, or too many in repeated passages) and ``kept``. A NULL text counts
-    as empty and is rejected like any text with too few words.
+    ``#*$%&|<>``); ``n_dup_lines``; ``n_repeat_words``; ``base_failed`` (too few
+    words, or too many in repeated passages); ``kept``; ``class_distance`` and
+    ``word_distance`` (NULL without words). A NULL text counts as empty and is
+    rejected like any text with too few words.
     """
     judged = docs.select(F.col(id_col).alias("_id"), F.explode(F.array(measures(F.col(text_col), limits))).alias("_m"))
-    return judged.select(F.col("_id").alias(id_col), "_m.m.*", "_m.base_failed", "_m.kept")
+    counts = [f"_m.m.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select(F.col("_id").alias(id_col), *counts, "_m.base_failed", "_m.kept", "_m.m.class_distance", "_m.m.word_distance")

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.text import keep_rows, row_key
 from meteolake.operators.components import connected_components
 from meteolake.session import shared_root
 
@@ -148,6 +149,30 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return _links_by_pairs(few, masks, max_distance).unionByName(_links_by_halfway(many, pairs, max_distance))
 
 
+def _text_digest(text_col: str) -> Column:
+    return F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
+def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint's group: ``bits`` and ``first``, the document of smallest id (``id``, ``digest``).
+
+    Documents without id come last.
+    """
+    document = F.struct(F.col("_id").isNull().alias("nameless"), F.col("_id").alias("id"), "digest")
+    distinct = printed.groupBy("bits").agg(F.min(document).alias("_first")).checkpoint()
+    links = fingerprint_links(distinct, max_distance)
+    labels = connected_components(printed.sparkSession, distinct.select(F.col("bits").alias("node")), links)
+    named = distinct.join(labels.withColumnRenamed("node", "bits"), "bits").checkpoint()
+    smallest = named.groupBy("label").agg(F.min("_first").alias("first")).checkpoint()
+    return named.join(smallest, "label").select("bits", "first").checkpoint()
+
+
+def _printed(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    shared_root(docs.sparkSession)
+    bits = fingerprint(F.col(text_col), shingle_words).alias("bits")
+    return docs.select(F.col(id_col).alias("_id"), _text_digest(text_col).alias("digest"), bits).checkpoint()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -158,23 +183,21 @@ def near_duplicate_groups(
     wordless texts have fingerprint zero and are linked like any other; rows
     that repeat an id come back once each; an empty table gives no rows.
     """
-    shared_root(docs.sparkSession)
-    printed = docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words).alias("bits")).checkpoint()
-    distinct = printed.groupBy("bits").agg(F.min("_id").alias("_first")).checkpoint()
-    links = fingerprint_links(distinct, max_distance)
-    labels = connected_components(docs.sparkSession, distinct.select(F.col("bits").alias("node")), links)
-    named = distinct.join(labels.withColumnRenamed("node", "bits"), "bits").checkpoint()
-    smallest = named.groupBy("label").agg(F.min("_first").alias("component_id")).checkpoint()
-    groups = named.join(smallest, "label").select("bits", "component_id").checkpoint()
-    return printed.join(groups, "bits").select(
-        F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    printed = _printed(docs, id_col, text_col, shingle_words)
+    return printed.join(_groups(printed, max_distance), "bits").select(
+        F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id")
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The rows of ``docs`` that carry the smallest id of their near-duplicate group, all columns kept."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["_first"]), "left_semi")
+    """One document of each group of near duplicates, with all columns of ``docs``.
+
+    The one of smallest id stays. A row stays for its id and text together, so
+    another text under the same id saves no copy; of rows that repeat both, one
+    stays.
+    """
+    first = _groups(_printed(docs, id_col, text_col, shingle_words), max_distance).select("first").distinct()
+    stay = first.select(row_key(F.col("first.id"), F.col("first.digest")).alias("_row"))
+    return keep_rows(docs, row_key(F.col(id_col), _text_digest(text_col)), stay)

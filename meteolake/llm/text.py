@@ -39,3 +39,13 @@ def marked_sample(docs: DataFrame, marks: DataFrame, id_col: str, most: int) ->
     """
     chosen = marks.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most)
     return docs.join(F.broadcast(chosen), id_col)
+
+
+def row_key(row_id: Column, text_digest: Column) -> Column:
+    """One value for a document's id, which may be NULL, and the digest of its text."""
+    return F.concat_ws(":", text_digest, row_id.cast("string"))
+
+
+def keep_rows(docs: DataFrame, key: Column, stay: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``_row`` of ``stay`` that its ``key`` equals."""
+    return docs.withColumn("_row", key).join(stay, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -35,3 +35,11 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(docs, "doc_id", "text").collect() == []
     assert exact_dedup.drop_exact_duplicates(docs, "doc_id", "text").collect() == []
+
+
+def test_repeated_rows_and_ids(spark):
+    """Of rows that repeat id and text one stays; a copy doesn't stay for another text with its id."""
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "A", "y"), (2, "a", "x"), (2, "b", "x"), (None, "c", "x"), (None, "c", "x"), (3, None, "x"), (3, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = sorted((r.text or "").lower() for r in exact_dedup.drop_exact_duplicates(docs, "doc_id", "text").collect())
+    assert kept == ["", "a", "b", "c"]

@@ -90,3 +90,12 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs, "doc_id", "text").collect() == []
     assert simhash.drop_near_duplicates(docs, "doc_id", "text").collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Also where rows or ids repeat, or have no id."""
+    long = "one two three four five six seven eight nine ten"
+    rows = [(1, long), (1, long), (1, long.upper()), (2, long), (2, "others say other things at other times"), (None, "nobody named this"), (None, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text and r.text.lower()) for r in simhash.drop_near_duplicates(docs, "doc_id", "text").collect()]
+    assert sorted(kept, key=str) == sorted([(1, long), (2, rows[4][1]), (None, rows[5][1]), (3, None)], key=str)
