@@ -15,29 +15,32 @@ from meteolake.session import new_run_dir, read_table
 
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; a NULL or empty text has no words and fails them."""
     return docs.where(quality_rules.keeps(F.col("text")))
 
 
 def keep_high_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; NULL counts as empty, repeated rows go the same way."""
     classifier = jobs.train_quality_on_labels(spark, data_dir)
     return docs.where(quality_classifier.quality(F.col("text"), classifier) >= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One row of each group of equal texts, A-Z in lower case; NULL counts as empty."""
     return exact_dedup.drop_exact_duplicates(docs, "doc_id", "text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One row of each group of near duplicates; all texts without words are one group."""
     return simhash.drop_near_duplicates(docs, "doc_id", "text", 3, 2)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of the documents that are left."""
-    return jobs.pack_corpus(docs)
+    """Training sequences of the documents that are left, among which there are no near copies.
+
+    Each row is packed by itself; NULL and empty texts have a piece of length zero.
+    """
+    return jobs.pack_corpus(docs, F.octet_length("text"), F.lit(None))
 
 
 STAGES = [
