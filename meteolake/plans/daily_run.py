@@ -24,8 +24,9 @@ def load_runs(responses: DataFrame, chosen: DataFrame, root: str) -> tuple[DataF
     """Write the rows of the chosen fetches to the hourly and daily tables under ``root``; returns both tables.
 
     Both tables are partitioned by run date; loading a run date again
-    replaces its rows.
+    replaces its rows, also when it has none any more.
     """
+    run_dates = {r["run_date"] for r in chosen.select("run_date").distinct().collect()}
     used = chosen.where(F.col("response_id").isNotNull()).select("response_id")
     bodies = responses.select("response_id", *RUN, "body").join(used, "response_id")
     parsed = envelopes.parse_envelope(bodies).persist(StorageLevel.MEMORY_AND_DISK)
@@ -35,6 +36,9 @@ def load_runs(responses: DataFrame, chosen: DataFrame, root: str) -> tuple[DataF
             rows = envelopes.with_natural_id(envelopes.unnest(parsed, feed, RUN), feed)
             by_run = curated(rows, (*RUN, "pos")).hint("rebalance", "run_date")
             write_batch_partitions(by_run, f"{root}/{feed.name}", ("run_date",))
+            filled = {r["run_date"] for r in rows.select("run_date").distinct().collect()}
+            for day in sorted(run_dates - filled):
+                by_run.limit(0).drop("run_date").write.mode("overwrite").parquet(f"{root}/{feed.name}/run_date={day}")
             tables.append(read_or_empty(responses.sparkSession, f"{root}/{feed.name}", by_run.schema))
     finally:
         parsed.unpersist()

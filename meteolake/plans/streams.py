@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from meteolake.feeds import DAILY, HOURLY
 from meteolake.operators import envelopes, messages
 from meteolake.plans.pipeline import MESSAGE_CTE, STAMPED_HOURLY_CTE, curated_daily_rows, curated_hourly_rows
-from meteolake.session import new_run_dir, pin_utc, read_or_empty, table_path
+from meteolake.session import new_run_dir, pin_utc, read_or_empty, shared_root, state_store, table_path
+from meteolake.sinks import merged
 from meteolake.sinks.tables import read_data_columns, with_storage_columns, write_batch_partitions
 from meteolake.sources.topics import stream_path, stream_topic_frame
-from meteolake.streaming import stateful
+from meteolake.streaming import stateful, warnings
 from meteolake.streaming.feeds import AUDIT_SCHEMA, feed_paths, run_feeds, start_feed
 
 
@@ -32,6 +33,10 @@ def _topic_stream(spark: SparkSession, data_dir: str, topics=None, max_files: in
     return stream_topic_frame(spark, table_path(data_dir, "topic_messages"), topics, max_files)
 
 
+# One row per launch and feed; ``last_batch`` is the last micro-batch it accounts for.
+LEDGER_SCHEMA = "launch int, feed string, accepted long, rejected long, table_rows long, last_batch long"
+
+
 def _load_id(root: str) -> str:
     """The load that a run folder stands for; the same on every launch."""
     return f"load-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
@@ -94,6 +99,36 @@ def stream_both_feeds(spark: SparkSession, data_dir: str, run_dir: str | None =
     )
 
 
+def launch_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Load what has arrived on both topics since the last launch; returns the ledger of all launches.
+
+    Progress, tables and ledger live in ``run_dir``, by default a folder that
+    belongs to ``data_dir``: the next launch finds it again without being told.
+    The ledger has a row per launch and feed: rows ``accepted`` into the table,
+    records ``rejected`` (kept with payload and reason), and ``table_rows``
+    afterwards. What a launch that broke off has loaded counts for the next one.
+    """
+    root = run_dir or f"{shared_root(spark)}/meteolake/launch_feeds/{_load_id(data_dir)}"
+    _, paths = run_both_feeds(spark, data_dir, root)
+    ledger = read_or_empty(spark, f"{root}/launches", LEDGER_SCHEMA)
+    before = {r["feed"]: r for r in ledger.groupBy("feed").agg(F.max("launch").alias("launch"), F.max("last_batch").alias("last_batch")).collect()}
+    handled = {
+        r["feed"]: r
+        for r in read_or_empty(spark, f"{root}/audit", AUDIT_SCHEMA).groupBy("feed").agg(
+            F.collect_list(F.struct("batch_id", "rows", "rejected")).alias("batches")
+        ).collect()
+    }
+    rows = []
+    for feed, where in paths.items():
+        launch, seen = (before[feed]["launch"], before[feed]["last_batch"]) if feed in before else (0, -1)
+        new = [b for b in handled[feed]["batches"] if b["batch_id"] > seen] if feed in handled else []
+        stored = read_data_columns(spark, where.table, feed).count()
+        last = max([seen, *(b["batch_id"] for b in new)])
+        rows.append((launch + 1, feed, sum(b["rows"] for b in new), sum(b["rejected"] for b in new), stored, last))
+    write_batch_partitions(spark.createDataFrame(rows, LEDGER_SCHEMA), f"{root}/launches", ("launch",))
+    return read_or_empty(spark, f"{root}/launches", LEDGER_SCHEMA).select("launch", "feed", "accepted", "rejected", "table_rows")
+
+
 def microbatch_audit(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows written and status of every micro-batch of both feed streams."""
     root, _ = run_both_feeds(spark, data_dir, run_dir)
@@ -108,7 +143,7 @@ def stream_responses_to_tables(spark: SparkSession, data_dir: str, run_dir: str
     load_id = _load_id(root)
     path = table_path(data_dir, "forecast_responses")
     schema = spark.read.parquet(path).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(path))
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(spark, path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = envelopes.parse_envelope(batch.select("response_id", "body")).persist()
@@ -176,6 +211,25 @@ def stream_dedupe_ids(spark: SparkSession, data_dir: str, run_dir: str | None =
     return read_data_columns(spark, f"{root}/kept", "hourly")
 
 
+def stream_frost_warnings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Frost warnings sent so far: one per place and day, as the hourly stream first expects frost.
+
+    A launch takes up all waiting files as one batch, so that the first record
+    is found in whatever order files come.
+    """
+    pin_utc(spark)
+    root = run_dir or new_run_dir(spark, "stream_frost_warnings")
+    sent = warnings.frost_warnings(_curated_hourly_stream(spark, data_dir, max_files=None))
+    with state_store(spark, warnings.TIMER_STATE_STORE):
+        query = (
+            sent.writeStream.outputMode("append").format("parquet")
+            .option("path", f"{root}/warnings").option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    return read_or_empty(spark, f"{root}/warnings", warnings.WARNING)
+
+
 def stream_running_extremes(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running temperature extremes and record count per place, from the hourly stream."""
     pin_utc(spark)
@@ -195,13 +249,13 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str, run_dir: str | None
     pin_utc(spark)
     root = run_dir or new_run_dir(spark, "stream_upsert_latest")
     source = _topic_stream(spark, data_dir, (HOURLY.topic,))
+    table = merged.MergedTable(f"{root}/latest", stateful.newest_schema(spark), stateful.SLOT, stateful.STAMP)
     query = (
-        source.writeStream.foreachBatch(stateful.upsert_writer(f"{root}/changes"))
+        source.writeStream.foreachBatch(lambda batch, batch_id: table.merge(stateful.newest_of_batch(batch), batch_id))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return stateful.upserted_table(read_or_empty(spark, f"{root}/changes", stateful.upsert_schema(spark)))
-
+    return table.read(spark).drop(*stateful.STAMP)
 
 
 STREAM_BOTH_FEEDS_SQL = f"""
@@ -210,6 +264,16 @@ SELECT CASE topic WHEN 'weather_hourly' THEN 'hourly' ELSE 'daily' END AS feed,
   count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM msg WHERE topic IN ('weather_hourly', 'weather_daily') GROUP BY 1"""
 
+STREAM_FROST_WARNINGS_SQL = f"""
+WITH {STAMPED_HOURLY_CTE},
+frost AS (SELECT *, CAST(time_ts AS DATE) AS day,
+            row_number() OVER (PARTITION BY latitude, longitude, CAST(time_ts AS DATE)
+                               ORDER BY "timestamp", "partition", "offset") AS rn
+          FROM stamped
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND temperature_2m < 0 AND temperature_2m >= -90
+            AND CAST("timestamp" AS DATE) <= CAST(time_ts AS DATE))
+SELECT latitude, longitude, day, "timestamp" AS published_at, time_ts, temperature_2m FROM frost WHERE rn = 1"""
+
 STREAM_RUNNING_EXTREMES_SQL = f"""
 WITH {STAMPED_HOURLY_CTE}
 SELECT latitude, longitude, max(temperature_2m) AS t_max, min(temperature_2m) AS t_min, count(*) AS records

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table stored at ``path``, without rows while nothing has been written there."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -62,3 +64,26 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/meteolake/{job}/{uuid.uuid4().hex}"
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to a new shared folder and read back.
+
+    Later steps start from the files, so they survive lost executors without
+    computing anything again, and Spark knows the size of what it joins.
+    """
+    path = new_run_dir(rows.sparkSession, "steps")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def state_store(spark: SparkSession, provider: str) -> Iterator[None]:
+    """Streams started inside keep their state in the store of class ``provider``."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, provider)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

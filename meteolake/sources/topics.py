@@ -9,8 +9,6 @@ a consumer was down is skipped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +16,12 @@ from meteolake.feeds import TOPIC_FRAME_SCHEMA
 from meteolake.session import read_or_empty
 
 
-def stream_path(path: str) -> str:
-    """File streams need a folder or a glob; a single stored file becomes a glob."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        return path + "*"
+def stream_path(spark: SparkSession, path: str) -> str:
+    """File streams need a folder or a glob; a single stored file becomes a glob that only it matches."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if found.exists(file) and found.getFileStatus(file).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
@@ -41,7 +40,7 @@ def stream_topic_frame(
     reader = spark.readStream.schema(TOPIC_FRAME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    frame = reader.parquet(stream_path(path))
+    frame = reader.parquet(stream_path(spark, path))
     if topics:
         frame = frame.where(F.col("topic").isin(*topics))
     return frame

@@ -201,27 +201,14 @@ def latest_published(rows: DataFrame) -> DataFrame:
     )
 
 
-def _newest_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    curated = messages.curate(messages.feed_messages(batch, HOURLY), HOURLY, keep=PUBLISH_ORDER)
-    return latest_published(curated).withColumn("batch_id", F.lit(batch_id).cast("long"))
+STAMP = ("_ts", "_p", "_o")
 
 
-def upsert_schema(spark: SparkSession) -> T.StructType:
-    """Columns of the upsert change log."""
-    return _newest_of_batch(spark.createDataFrame([], TOPIC_FRAME_SCHEMA), 0).schema
+def newest_of_batch(batch: DataFrame) -> DataFrame:
+    """The newest record of each slot among a batch of topic records."""
+    return latest_published(messages.curate(messages.feed_messages(batch, HOURLY), HOURLY, keep=PUBLISH_ORDER))
 
 
-def upsert_writer(path: str):
-    """``foreachBatch`` function merging each batch's newest records into a change log."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partitions(_newest_of_batch(batch, batch_id), path, ("batch_id",))
-
-    return write
-
-
-def upserted_table(changelog: DataFrame) -> DataFrame:
-    """Fold the upsert change log into one row per slot: the newest publish stamp wins."""
-    payload = F.struct(*[F.col(c) for c in changelog.columns if c not in SLOT and c not in ("_ts", "_p", "_o", "batch_id")])
-    stamp = F.struct("_ts", "_p", "_o")
-    return changelog.groupBy(*SLOT).agg(F.max_by(payload, stamp).alias("_r")).select(*SLOT, "_r.*")
+def newest_schema(spark: SparkSession) -> T.StructType:
+    """Columns of ``newest_of_batch``."""
+    return newest_of_batch(spark.createDataFrame([], TOPIC_FRAME_SCHEMA)).schema

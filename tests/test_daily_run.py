@@ -36,6 +36,15 @@ def test_run_of_one_day_can_be_repeated(spark):
         assert spark.read.parquet(f"{root}/hourly").count() == 3
 
 
+    # The only fetch that a second run finds has failed: nothing of the first run stays.
+    failed = responses.where("response_id = 1")
+    report = write_run_reports(spark, failed, places, run_dates, root).orderBy("location_id").collect()
+    assert [(r.name, r.status, r.hours, r.t_min, r.sunrise_time) for r in report] == [
+        ("A", "failed", 0, None, None), ("B", "not_fetched", 0, None, None), ("C", "not_fetched", 0, None, None)
+    ]
+    assert spark.read.parquet(f"{root}/hourly").isEmpty() and spark.read.parquet(f"{root}/daily").isEmpty()
+
+
 def test_loading_the_same_values_starts_no_new_period(spark):
     # Made-up loads of one slot: 1.0 twice, then no value twice, then 1.0 again.
     slot = dt.datetime(2026, 1, 5, 12)

@@ -1,5 +1,6 @@
 """Stream jobs that are called again with the same run folder."""
 
+import json
 import os
 from collections import Counter
 from datetime import datetime, timedelta
@@ -7,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.feeds import TOPIC_FRAME_SCHEMA
+from meteolake.feeds import HOURLY, TOPIC_FRAME_SCHEMA
 from meteolake.plans import pipeline, streams
 from meteolake.session import new_run_dir, read_table, table_path
 from meteolake.sources.topics import stream_topic_frame
@@ -114,3 +115,43 @@ def test_older_records_of_a_later_batch_are_no_retries(spark):
         spark.createDataFrame(rows, TOPIC_FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(data, "topic_messages"))
         kept = streams.stream_dedupe_ids(spark, data, run)
     assert kept.count() == 3
+
+
+def test_ledger_of_launches(spark, halves):
+    """Each launch loads what is new; one without new records, and one after a lost ledger row, repeat nothing."""
+    data = new_run_dir(spark, "test_ledger")
+    for part in halves:
+        part.write.mode("append").parquet(table_path(data, "topic_messages"))
+        streams.launch_feeds(spark, data)
+    found = {(r.launch, r.feed): (r.accepted, r.rejected, r.table_rows) for r in streams.launch_feeds(spark, data).collect()}
+    assert set(found) == {(launch, feed) for launch in (1, 2, 3) for feed in ("hourly", "daily")}
+    whole = {r.feed: (r.accepted, r.rejected) for r in streams.stream_both_feeds(spark, data).collect()}
+    for feed in ("hourly", "daily"):
+        one, two, three = (found[launch, feed] for launch in (1, 2, 3))
+        assert (one[0] + two[0], one[1] + two[1]) == whole[feed]
+        assert three == (0, 0, two[2]) and one[2] == one[0] and two[2] == one[0] + two[0]
+
+
+def frost_message(place, day, hour, celsius, at, offset):
+    """A made-up hourly record."""
+    record = {"id": f"r{offset}", "time": f"2026-03-{day:02}T{hour:02}:00", "latitude": place, "longitude": 2.0, "temperature_2m": celsius}
+    return (HOURLY.topic, 0, offset, datetime(2026, 3, *at), 0, None, json.dumps(record).encode())
+
+
+def test_frost_is_announced_once(spark):
+    """Over three launches, with records in any order within one; past days leave the state."""
+    launches = [
+        [(1.0, 5, 3, -2.0, (4, 9), 2), (1.0, 5, 4, -9.0, (4, 8), 1), (1.0, 5, 5, 3.0, (4, 7), 0), (2.0, 5, 3, -91.0, (4, 7), 3)],
+        [(1.0, 5, 6, -20.0, (4, 12), 4), (1.0, 6, 1, -1.0, (4, 12), 5), (2.0, 3, 1, -1.0, (4, 12), 6), (2.0, 4, 1, -0.5, (4, 12), 7)],
+        [(1.0, 20, 6, -3.0, (15, 12), 8), (None, 20, 6, -3.0, (15, 12), 9), (1.0, 6, 2, -5.0, (5, 12), 10)],
+    ]
+    data, run = new_run_dir(spark, "test_frost_data"), new_run_dir(spark, "test_frost_run")
+    for records in launches:
+        rows = spark.createDataFrame([frost_message(*r) for r in records], TOPIC_FRAME_SCHEMA)
+        rows.write.mode("append").parquet(table_path(data, "topic_messages"))
+        sent = streams.stream_frost_warnings(spark, data, run)
+    assert sorted((r.latitude, r.day.day, r.published_at.hour, r.temperature_2m) for r in sent.collect()) == [
+        (1.0, 5, 8, -9.0), (1.0, 6, 12, -1.0), (1.0, 20, 12, -3.0), (2.0, 4, 12, -0.5)
+    ]
+    held = spark.read.format("statestore").option("stateVarName", "warned").load(f"{run}/checkpoint")
+    assert [r.day.day for r in held.select("key.day").collect()] == [20]

@@ -7,10 +7,12 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.operators import messages
 from meteolake.plans import tables
 from meteolake.session import new_run_dir, read_table
+from meteolake.sinks.merged import MergedTable
 from meteolake.sinks.tables import compact_day_partitions, ensure_table, with_storage_columns
 from tests.compare import duck, rows_of_spark, rows_of_sql
 
@@ -153,3 +155,24 @@ def test_warehouse_append_round_trip(spark, sf001):
     back = tables.warehouse_append(spark, sf001)
     curated = messages.curate_hourly(read_table(spark, sf001, "topic_messages"))
     assert back.exceptAll(curated).count() == 0 and curated.exceptAll(back).count() == 0
+
+
+def test_merged_table_follows_its_versions(spark):
+    """The highest stamp wins in any order; a repeated batch changes nothing; untouched buckets aren't rewritten."""
+    schema = T.StructType.fromDDL("place double, hour int, value string, stamp long")
+    table = MergedTable(f"{new_run_dir(spark, 'test_merged')}/table", schema, ("place", "hour"), ("stamp",), buckets=8)
+    batch = lambda *rows: spark.createDataFrame(list(rows), schema)
+    rows = lambda: sorted(tuple(r) for r in table.read(spark).collect())
+    assert rows() == []
+    table.merge(batch(*[(float(i), 1, "first", 5) for i in range(40)]), 0)
+    second = batch((1.0, 1, "newer", 6), (2.0, 1, "older", 4), (1.0, 2, "other hour", 1), (-0.0, 1, "zero", 9))
+    for _ in range(2):
+        table.merge(second, 1)
+        found = rows()
+        assert len(found) == 41 and {r for r in found if r[2] != "first"} == {
+            (1.0, 1, "newer", 6), (1.0, 2, "other hour", 1), (0.0, 1, "zero", 9)
+        }
+    table.merge(batch(), 2)
+    assert rows() == found
+    rewritten = spark.read.parquet(f"{table.path}/rows").where("written = 1").select("bucket").distinct().count()
+    assert rewritten <= 4
