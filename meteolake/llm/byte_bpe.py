@@ -37,7 +37,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 ID_TYPE = np.dtype("<u4")
 # Most entries a worker remembers of each kind, and the longest text it remembers.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
 
 
@@ -90,7 +90,7 @@ class Remembered(dict):
 
 
 class Encoder:
-    """Encodes and decodes with one vocabulary, remembering what it has worked out."""
+    """Encodes with one vocabulary, remembering what it has worked out."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -163,16 +163,22 @@ class Encoder:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text or "")))
 
-    def decode(self, packed: bytes | None) -> bytes:
-        """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed or b"", dtype=ID_TYPE).tolist()))
-
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: bytes) -> Encoder:
     return Encoder(read_ranks(vocabulary))
 
 
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: bytes) -> dict[int, bytes]:
+    return {i: token for token, i in read_ranks(vocabulary).items()}
+
+
+def decode_ids(packed: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", dtype=ID_TYPE).tolist()))
+
+
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Send a rank file that the driver can read (about a megabyte) to the executors."""
     with open(path, "rb") as file:
@@ -198,8 +204,8 @@ def decode(packed: Column, vocabulary: Broadcast) -> Column:
 
     @F.pandas_udf("binary")
     def bpe_decode(ids: pd.Series) -> pd.Series:
-        encoder = _encoder(vocabulary.value)
-        return pd.Series([encoder.decode(i) for i in ids], dtype=object)
+        tokens = _tokens(vocabulary.value)
+        return pd.Series([decode_ids(i, tokens) for i in ids], dtype=object)
 
     return bpe_decode(packed)
 
@@ -211,3 +217,15 @@ def with_tokens(docs: DataFrame, text_col: str, vocabulary: Broadcast, to: str =
     encode the texts again for every expression that uses the ids.
     """
     return docs.withColumn(to, F.explode(F.array(encode(F.col(text_col), vocabulary))))
+
+
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """``token_ids`` of whole texts and the bytes ``decoded`` from them again, from one pass in one worker."""
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def bpe_round_trip(texts: pd.Series) -> pd.DataFrame:
+        encoder, tokens = _encoder(vocabulary.value), _tokens(vocabulary.value)
+        packed = [encoder.encode(t) for t in texts]
+        return pd.DataFrame({"token_ids": packed, "decoded": [decode_ids(ids, tokens) for ids in packed]}, dtype=object)
+
+    return bpe_round_trip(text)

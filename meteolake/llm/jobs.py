@@ -49,13 +49,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, encoded and decoded again: their number and digests of both."""
     vocabulary = byte_bpe.share_vocabulary(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = byte_bpe.with_tokens(docs, "text", vocabulary).select("doc_id", "token_ids")
-    return tokens.select(
+    there_and_back = F.explode(F.array(byte_bpe.round_trip(F.col("text"), vocabulary))).alias("t")
+    return read_table(spark, data_dir, "documents").select("doc_id", there_and_back).select(
         "doc_id",
-        (F.octet_length("token_ids") / byte_bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.octet_length("t.token_ids") / byte_bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("t.token_ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -31,13 +31,14 @@ def library(encoder):
 
 
 def test_ids_equal_the_library_and_decode_back(encoder, library):
+    tokens = {i: token for token, i in encoder.ranks.items()}
     rng = random.Random(7)
     letters = list("aeinrsthTHE'  .,!éñß中文😀\n\t 01239")
     texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
     for text in texts:
         packed = encoder.encode(text)
         assert np.frombuffer(packed, byte_bpe.ID_TYPE).tolist() == library.encode_ordinary(text)
-        assert encoder.decode(packed) == text.encode()
+        assert byte_bpe.decode_ids(packed, tokens) == text.encode()
 
 
 def test_forgetting_changes_nothing(encoder, monkeypatch):
@@ -56,5 +57,8 @@ def test_columns(spark, path, library):
     for row in got:
         assert np.frombuffer(row.token_ids, byte_bpe.ID_TYPE).tolist() == library.encode_ordinary(row.text or "")
         assert row.back == (row.text or "").encode()
+    both = docs.select("text", byte_bpe.round_trip(F.col("text"), shared).alias("t")).collect()
+    assert sorted(r.t.token_ids for r in both) == sorted(r.token_ids for r in got)
+    assert all(r.t.decoded == (r.text or "").encode() for r in both)
     assert len(got) == len(ODD_TEXTS)
     assert byte_bpe.with_tokens(docs.limit(0), "text", shared).collect() == []
