@@ -5,8 +5,10 @@ rarest first. One edit can break only one of two bigrams that don't overlap.
 So a word takes two such bigrams, its pivots, from its three rarest, chosen by
 dynamic programming to be as rare as can be. Of two words one edit apart, one
 has a pivot among the rarest bigrams (the prefix) of the other, at a place that
-the edit allows: this is the join key, with the lengths of both words. Only the
-pairs that meet there are compared in full.
+the edit allows. The edit lies in one of a few stretches before the pivot or
+behind it, and all but that stretch is equal in both words. Place, pivot and the
+equal rest make up the join key; only the pairs that meet there are compared in
+full.
 
 Characters are code points. Bigram counts are held by every task: their number
 is bounded by the square of the alphabet, whatever the size of the corpus.
@@ -22,16 +24,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.text import ASCII_TO_LOWER
-from meteolake.session import shared_root
+from meteolake.llm.text import lowered
+from meteolake.session import saved
 
 LETTERS = r"a-zÀ-ÿ"
 # Rarest bigrams of a word among which two don't overlap.
 PREFIX = 3
+# Stretches on either side of a pivot that an edit is looked for in: more of them give more keys and fewer pairs.
+STRETCHES = 2
 # Most different words that a task counts before it hands their counts on.
 COUNTED_WORDS = 500_000
-# How one edit moves a bigram behind it: growth in length, shift in place.
-EDITS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
 def word_counts(docs: DataFrame, text_col: str, shortest: int) -> DataFrame:
@@ -45,7 +47,7 @@ def word_counts(docs: DataFrame, text_col: str, shortest: int) -> DataFrame:
         total: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                total.update(runs.findall((text or "").translate(ASCII_TO_LOWER)))
+                total.update(runs.findall(lowered(text)))
                 if len(total) > COUNTED_WORDS:
                     yield pd.DataFrame(total.items(), columns=["word", "n"])
                     total.clear()
@@ -80,18 +82,38 @@ def choose_pivots(grams: list[tuple[int, str, int]]) -> list[tuple[int, str, int
     return list(best_pair[1:]) if best_pair else ordered
 
 
-def _signatures(words: DataFrame) -> DataFrame:
-    """Every word with its ``pivots`` and ``prefix``, both as bigrams with their places."""
+def cut(begin: int, end: int) -> list[tuple[int, int]]:
+    """The places from ``begin`` to ``end`` in at most ``STRETCHES`` parts, one of them at least."""
+    at = sorted({begin + (end - begin) * i // STRETCHES for i in range(STRETCHES + 1)})
+    return list(zip(at, at[1:])) or [(begin, end)]
+
+
+def unedited(word: str, at: int, growth: int = 0) -> list[str]:
+    """Join keys of the bigram at ``at``: all but the stretch that an edit may lie in, for each stretch.
+
+    ``growth`` is how many characters the edit has added to ``word``, -1 to 1.
+    Places count in the word without the edit.
+    """
+    length, before = len(word) - growth, at - growth
+    sides = [(before, 0, before)] * (before >= 0) + [(at, at + 2, length)] * (length >= at + 2)
+    return [f"{gram} {a} {word[:a]} {word[max(b + growth, 0):]}" for gram, begin, end in sides for a, b in cut(begin, end)]
+
+
+def _keys(words: DataFrame) -> DataFrame:
+    """Every word with the join keys of its ``pivots`` and of its ``prefix``."""
     gram = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.substring("word", i, F.lit(2))))
     counts = dict(map(tuple, words.select(gram.alias("gram")).groupBy("gram").count().collect()))
 
-    @F.pandas_udf("pivots array<struct<gram:string,at:int>>, prefix array<struct<gram:string,at:int>>")
-    def signed(texts: pd.Series) -> pd.DataFrame:
-        prefixes = [rarest_grams(word, counts) for word in texts]
-        places = lambda grams: [{"gram": g, "at": at} for _, g, at in grams]
-        return pd.DataFrame({"pivots": [places(choose_pivots(p)) for p in prefixes], "prefix": list(map(places, prefixes))})
+    @F.pandas_udf("pivots array<string>, prefix array<string>")
+    def keyed(texts: pd.Series) -> pd.DataFrame:
+        pivots, prefixes = [], []
+        for word in texts:
+            grams = rarest_grams(word, counts)
+            pivots.append([key for _, _, at in choose_pivots(grams) for key in unedited(word, at)])
+            prefixes.append([key for _, _, at in grams for growth in (-1, 0, 1) for key in unedited(word, at, growth)])
+        return pd.DataFrame({"pivots": pivots, "prefix": prefixes})
 
-    return words.select("word", "n", F.char_length("word").alias("length"), signed("word").alias("s"))
+    return words.select("word", "n", keyed("word").alias("keys"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -100,14 +122,10 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has every word once, with its count ``n``; all have four
     characters or more, so that two bigrams don't overlap.
     """
-    signed = _signatures(words).checkpoint()
-    pivots = signed.select("word", "n", "length", F.explode("s.pivots").alias("g")).select("word", "n", "length", "g.gram", "g.at")
-    moved = F.explode(F.array(*[F.struct(F.lit(a).alias("longer"), F.lit(b).alias("shift")) for a, b in EDITS]))
-    prefixes = (
-        signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "length", F.explode("s.prefix").alias("g"), moved.alias("m"))
-        .select("near", "near_n", (F.col("length") + F.col("m.longer")).alias("length"), "g.gram", (F.col("g.at") + F.col("m.shift")).alias("at"))
-    )
-    met = pivots.join(prefixes, ["gram", "at", "length"]).where(F.levenshtein("word", "near", 1) == 1)
+    keyed = _keys(words).transform(saved)
+    pivots = keyed.select("word", "n", F.explode("keys.pivots").alias("key")).withColumn("key", F.xxhash64("key"))
+    prefixes = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("keys.prefix").alias("key")).withColumn("key", F.xxhash64("key"))
+    met = pivots.join(prefixes, "key").where(F.levenshtein("word", "near", 1) == 1)
     both = F.explode(F.array(
         F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     ))
@@ -120,10 +138,10 @@ def _roots(forms: DataFrame) -> DataFrame:
     Each round doubles the steps taken. Counts at least double with each step,
     so chains are short.
     """
-    steps = forms.select("word", F.coalesce("form", "word").alias("root")).checkpoint()
+    steps = forms.select("word", F.coalesce("form", "word").alias("root")).transform(saved)
     while True:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = steps.join(ahead, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).checkpoint()
+        further = steps.join(ahead, "root").select("word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).transform(saved)
         if further.where("moved").isEmpty():
             return steps
         steps = further.select("word", "root")
@@ -138,13 +156,12 @@ def group_variants(words: DataFrame) -> DataFrame:
     least twice as frequent as the word, else NULL; and ``form_n``, its count.
     An empty table gives no rows.
     """
-    shared_root(words.sparkSession)
-    known = words.select("word", "n").checkpoint()
+    known = words.select("word", "n").transform(saved)
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     nearest = near_words(known).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= 2 * F.col("n")
     forms = known.join(nearest, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n"),
-    ).checkpoint()
+    ).transform(saved)
     return forms.join(_roots(forms), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 # The characters that separate words: space and the control characters from tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
-# For Python texts: A-Z in lower case, every other character as it is.
-ASCII_TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -20,6 +18,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def lowered(text: str | None) -> str:
+    """The same for a Python text; None is empty. Bytes beyond ASCII have no case, which makes this fast."""
+    return (text or "").encode("utf-8", "replace").lower().decode()
+
+
 def words(text: Column) -> Column:
     """The runs of non-space characters of ``text``, in order; none for NULL."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
