@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.components import connected_components
-from meteolake.session import shared_root
+from meteolake.session import saved
 
 # The pivots are chosen among this many vectors; every vector is indexed.
 SAMPLED_VECTORS = 1024
@@ -110,7 +110,7 @@ def _members_of_lists(entries: DataFrame, nearest: int, shared: int) -> DataFram
     ordered = F.array_sort("pivots")
     choices = [F.array(*[F.get(ordered, F.lit(i)) for i in chosen]) for chosen in combinations(range(nearest), shared)]
     posted = entries.select("entry", "label", F.size("vector").alias("length"), F.explode(F.array(*choices)).alias("list"))
-    sizes = posted.groupBy("label", "length", "list").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
+    sizes = posted.groupBy("label", "length", "list").agg(F.count(F.lit(1)).alias("size")).where("size > 1").transform(saved)
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = posted.join(sizes, ["label", "length", "list"]).withColumn("blocks", blocks)
     placed = met.withColumn("block", F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int"))
@@ -142,36 +142,35 @@ def near_duplicate_vectors(
     count as vectors of their own. An empty table gives no rows.
     """
     spark = vectors.sparkSession
-    shared_root(spark)
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")
     )
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     same = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    entries = same.withColumn("entry", F.monotonically_increasing_id()).checkpoint()
+    entries = same.withColumn("entry", F.monotonically_increasing_id()).transform(saved)
     sample = entries.orderBy(F.xxhash64("vector"), "first_id").limit(SAMPLED_VECTORS).select("vector").collect()
     if not sample:
         return rows.select(
             F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
         )
     reference = choose_pivots([row["vector"] for row in sample], pivots)
-    described = entries.withColumn("pivots", nearest_pivots(F.col("vector"), reference, nearest)).checkpoint()
+    described = entries.withColumn("pivots", nearest_pivots(F.col("vector"), reference, nearest)).transform(saved)
     found = (
         _members_of_lists(described, nearest, shared)
         .groupBy("label", "length", "list", "first", "second")
         .applyInPandas(_compare_blocks(min_cosine, shared), "entry long, links long, low long")
-        .checkpoint()
+        .transform(saved)
     )
     edges = found.select(F.col("entry").alias("src"), F.col("low").alias("dst"))
     groups = connected_components(spark, entries.select(F.col("entry").alias("node")), edges)
-    named = entries.join(groups.select(F.col("node").alias("entry"), F.col("label").alias("group")), "entry").checkpoint()
-    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id")).checkpoint()
+    named = entries.join(groups.select(F.col("node").alias("entry"), F.col("label").alias("group")), "entry").transform(saved)
+    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id")).transform(saved)
     links = found.groupBy("entry").agg(F.sum("links").alias("links"))
     # Saved, so that the join can split a vector that very many rows share.
     known = named.join(smallest, "group").join(links, "entry", "left").select(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
-    ).checkpoint()
+    ).transform(saved)
     joined = rows.withColumn("usable", usable).join(known.withColumn("usable", F.lit(True)), ["usable", "label", "vector"], "left")
     return joined.select(
         F.col("id").alias(id_col),

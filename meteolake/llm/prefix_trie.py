@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.session import shared_root
+from meteolake.session import saved
 
 NO_ENDS = sha256(b"").hexdigest()
 
@@ -51,11 +51,11 @@ def _prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.sha2(F.concat_ws("\n", F.length("role"), "role", "text"), 256).alias("said"),
         F.octet_length("text").cast("long").alias("bytes"),
-    ).checkpoint()
+    ).transform(saved)
     so_far = Window.partitionBy("conv_id", "block").orderBy("seq")
     counts = _earlier_blocks(sorted_turns, turns=(F.count, "seq", F.sum))
     placed = sorted_turns.join(counts, ["conv_id", "block"]).withColumn("depth", F.row_number().over(so_far) + F.col("turns_before"))
-    own = placed.withColumn("own_a", F.xxhash64("depth", "said")).withColumn("own_b", F.xxhash64("said", "depth")).checkpoint()
+    own = placed.withColumn("own_a", F.xxhash64("depth", "said")).withColumn("own_b", F.xxhash64("said", "depth")).transform(saved)
     sums = _earlier_blocks(own, a=(F.bit_xor, "own_a", F.bit_xor), b=(F.bit_xor, "own_b", F.bit_xor))
     summed = own.join(sums, ["conv_id", "block"]).select(
         "conv_id", "depth", "bytes", "own_a", "own_b",
@@ -65,9 +65,9 @@ def _prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         "conv_id", "depth", "bytes", "a", "b", F.col("a").bitwiseXOR(F.col("own_a")).alias("up_a"), F.col("b").bitwiseXOR(F.col("own_b")).alias("up_b")
     )
     nothing = [F.lit(0).cast("long").alias(name) for name in ("depth", "bytes", "a", "b", "up_a", "up_b")]
-    every = begun.unionByName(conversations.select("conv_id", *nothing)).checkpoint()
-    lengths = every.groupBy("conv_id").agg(F.max("depth").alias("length")).checkpoint()
-    return every.join(lengths, "conv_id").checkpoint()
+    every = begun.unionByName(conversations.select("conv_id", *nothing)).transform(saved)
+    lengths = every.groupBy("conv_id").agg(F.max("depth").alias("length")).transform(saved)
+    return every.join(lengths, "conv_id").transform(saved)
 
 
 def _nodes(prefixes: DataFrame) -> DataFrame:
@@ -79,11 +79,11 @@ def _nodes(prefixes: DataFrame) -> DataFrame:
         F.min("bytes").alias("bytes"),
         # Turns here and below, each as often as conversations have it.
         F.sum(F.col("length") - F.col("depth") + 1).alias("weight"),
-    ).checkpoint()
+    ).transform(saved)
     parents = same.select((F.col("depth") + 1).alias("depth"), F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("conv_id").alias("parent_conv_id"))
-    named = same.join(parents, ["depth", "up_a", "up_b"], "left").checkpoint()
+    named = same.join(parents, ["depth", "up_a", "up_b"], "left").transform(saved)
     children = named.groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(F.count(F.lit(1)).alias("n_children"))
-    return named.join(children, ["conv_id", "depth"], "left").fillna(0, ["n_children"]).checkpoint()
+    return named.join(children, ["conv_id", "depth"], "left").fillna(0, ["n_children"]).transform(saved)
 
 
 def subtree_totals(nodes: DataFrame, ancestors: DataFrame, values: list[str]) -> DataFrame:
@@ -103,7 +103,7 @@ def subtree_totals(nodes: DataFrame, ancestors: DataFrame, values: list[str]) ->
         # The deepest node with the tree's highest power of two.
         size = F.length(F.bin("weight"))
         cut = F.max(F.struct(size.alias("size"), "depth", "conv_id", "weight"))
-        cuts = left.groupBy("top_conv", "top_depth").agg(cut.alias("cut")).checkpoint()
+        cuts = left.groupBy("top_conv", "top_depth").agg(cut.alias("cut")).transform(saved)
         below = F.col("depth") > F.col("cut.depth")
         asked = (
             left.join(cuts, ["top_conv", "top_depth"])
@@ -112,7 +112,7 @@ def subtree_totals(nodes: DataFrame, ancestors: DataFrame, values: list[str]) ->
         )
         under = below & (F.col("owner_before") == F.col("cut.conv_id"))
         above = ~below & (F.col("owner") == F.col("conv_id"))
-        placed = asked.join(passed, ["via", "at"]).withColumn("under", under).withColumn("above", above).checkpoint()
+        placed = asked.join(passed, ["via", "at"]).withColumn("under", under).withColumn("above", above).transform(saved)
         is_cut = F.col("above") & (F.col("depth") == F.col("cut.depth"))
         name = [F.col("cut.conv_id").alias("cut_conv"), F.col("cut.depth").alias("cut_depth")]
         totals.append(placed.where(F.col("under") | is_cut).groupBy(*name).agg(*[F.sum(v).alias(v) for v in values]))
@@ -126,7 +126,7 @@ def subtree_totals(nodes: DataFrame, ancestors: DataFrame, values: list[str]) ->
         )
     if not paths:
         return nodes.select("conv_id", "depth", *values)
-    added = reduce(DataFrame.unionByName, paths).join(reduce(DataFrame.unionByName, totals).checkpoint(), ["cut_conv", "cut_depth"])
+    added = reduce(DataFrame.unionByName, paths).join(reduce(DataFrame.unionByName, totals).transform(saved), ["cut_conv", "cut_depth"])
     return added.groupBy("conv_id", "depth").agg(*[F.sum(v).alias(v) for v in values])
 
 
@@ -164,14 +164,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     ``ends_sha256``, the digest of the comma-joined conversations that end
     there, in order. Without conversations there are no rows.
     """
-    shared_root(turns.sparkSession)
     known = F.col("conv_id").isNotNull()
     ids = (turns if conversations is None else conversations).where(known).select("conv_id").distinct()
     prefixes = _prefixes(turns.where(known), ids)
     nodes = _nodes(prefixes)
     owners = nodes.select("depth", "a", "b", F.col("conv_id").alias("owner"), F.col("parent_conv_id").alias("owner_before"))
-    passed = prefixes.select("conv_id", "depth", "a", "b", "length").join(owners, ["depth", "a", "b"]).checkpoint()
-    naming = passed.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi").checkpoint()
+    passed = prefixes.select("conv_id", "depth", "a", "b", "length").join(owners, ["depth", "a", "b"]).transform(saved)
+    naming = passed.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi").transform(saved)
     valued = nodes.withColumn("n_leaves", (F.col("n_children") == 0).cast("long")).withColumn("saved_tokens", (F.col("n_convs") - 1) * F.col("bytes"))
     totals = subtree_totals(valued, naming, ["n_leaves", "saved_tokens"])
     ends = passed.where("depth = length").select(F.col("owner").alias("conv_id"), "depth", F.col("conv_id").alias("ended"))
