@@ -26,7 +26,10 @@ def load_runs(responses: DataFrame, chosen: DataFrame, root: str) -> tuple[DataF
     Both tables are partitioned by run date; loading a run date again
     replaces its rows, also when it has none any more.
     """
-    run_dates = {r["run_date"] for r in chosen.select("run_date").distinct().collect()}
+
+    def days(table: DataFrame) -> set[dt.date]:
+        return {r["run_date"] for r in table.select("run_date").distinct().collect()}
+
     used = chosen.where(F.col("response_id").isNotNull()).select("response_id")
     bodies = responses.select("response_id", *RUN, "body").join(used, "response_id")
     parsed = envelopes.parse_envelope(bodies).persist(StorageLevel.MEMORY_AND_DISK)
@@ -35,9 +38,9 @@ def load_runs(responses: DataFrame, chosen: DataFrame, root: str) -> tuple[DataF
         for feed, curated in ((HOURLY, curated_hourly_rows), (DAILY, curated_daily_rows)):
             rows = envelopes.with_natural_id(envelopes.unnest(parsed, feed, RUN), feed)
             by_run = curated(rows, (*RUN, "pos")).hint("rebalance", "run_date")
+            before = days(read_or_empty(responses.sparkSession, f"{root}/{feed.name}", by_run.schema))
             write_batch_partitions(by_run, f"{root}/{feed.name}", ("run_date",))
-            filled = {r["run_date"] for r in rows.select("run_date").distinct().collect()}
-            for day in sorted(run_dates - filled):
+            for day in sorted(before & days(chosen) - days(rows)) if before else ():
                 by_run.limit(0).drop("run_date").write.mode("overwrite").parquet(f"{root}/{feed.name}/run_date={day}")
             tables.append(read_or_empty(responses.sparkSession, f"{root}/{feed.name}", by_run.schema))
     finally:
