@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The seven hourly measures, in the order the service returns them.
@@ -175,18 +177,15 @@ TOPIC_FRAME_SCHEMA = T.StructType(
 )
 
 
-def conform(df, feed: str):
-    """Keep exactly the columns of a feed's table, in order and type.
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Keep exactly the columns of a table's ``schema``, in order and type.
 
     Extra columns are dropped and missing ones become NULL, the way a
     warehouse insert with an allow-list of columns behaves.
     """
-    from pyspark.sql import functions as F
-
-    schema = TABLE_SCHEMAS[feed]
-    present = set(df.columns)
+    present = {c.lower() for c in df.columns}
     cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ]
     return df.select(*cols)

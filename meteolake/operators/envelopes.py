@@ -72,41 +72,46 @@ def envelope_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def unnest(parsed: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """One row per entry of the feed's time axis, measures aligned by position.
+def entry_fields(feed: FeedSpec) -> dict[str, Column]:
+    """The values of one entry of the feed's time axis, by name.
 
-    Input carries the parsed envelope in ``env``. Output: ``keep`` columns,
-    ``pos`` (0-based), the slot text under the feed's time field, the four
+    Computed from the parsed envelope ``env``, the position ``pos`` and the
+    slot text ``_slot``: the slot under the feed's time field, the four
     metadata values, the feed's measures (numbers as doubles, texts as sent)
     and ``units`` (measure to unit, NULL entries for unknown units).
     """
     e = F.col("env")
-    section = e[feed.section]
+    fields = {
+        feed.time_field: F.col("_slot"),
+        "latitude": json_number(e["latitude"]),
+        "longitude": json_number(e["longitude"]),
+        "timezone": e["timezone"],
+        "timezone_abbreviation": e["timezone_abbreviation"],
+    }
+    for m in feed.measures:
+        element = F.get(e[feed.section][m], F.col("pos"))
+        fields[m] = json_number(element) if m in feed.numeric_measures else element
+    units_map = e[feed.units_section]
+    fields["units"] = F.struct(*[F.try_element_at(units_map, F.lit(m)).alias(m) for m in feed.unit_measures])
+    return fields
+
+
+def unnest(parsed: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """One row per entry of the feed's time axis, measures aligned by position.
+
+    Input carries the parsed envelope in ``env``. Output: ``keep`` columns,
+    ``pos`` (0-based) and the :func:`entry_fields`.
+    """
     # The outer form plus a filter on pos keeps one row per axis entry without
     # letting the optimizer infer a non-empty-array filter that would parse
     # the body a second time.
     exploded = parsed.select(
         *keep,
         "env",
-        F.posexplode_outer(section["time"]).alias("pos", "_slot"),
+        F.posexplode_outer(F.col("env")[feed.section]["time"]).alias("pos", "_slot"),
     ).where(F.col("pos").isNotNull())
-    measures = []
-    for m in feed.measures:
-        element = F.get(section[m], F.col("pos"))
-        measures.append((json_number(element) if m in feed.numeric_measures else element).alias(m))
-    units_map = e[feed.units_section]
-    units = F.struct(*[F.try_element_at(units_map, F.lit(m)).alias(m) for m in feed.unit_measures])
-    return exploded.select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        F.col("_slot").alias(feed.time_field),
-        json_number(e["latitude"]).alias("latitude"),
-        json_number(e["longitude"]).alias("longitude"),
-        e["timezone"].alias("timezone"),
-        e["timezone_abbreviation"].alias("timezone_abbreviation"),
-        *measures,
-        units.alias("units"),
-    )
+    fields = [value.alias(name) for name, value in entry_fields(feed).items()]
+    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *fields)
 
 
 def unnest_hourly(responses: DataFrame) -> DataFrame:

@@ -17,6 +17,18 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("success", success)
 
 
+def with_call_outcome(answers: DataFrame) -> DataFrame:
+    """Add ``outcome``: what a request comes to if this answer stays its last one.
+
+    ``ok`` for a usable forecast, ``refused`` for a status from 400 to 499
+    other than 429, and ``gave_up`` for anything that is worth another call.
+    """
+    status = F.col("http_status")
+    refused = status.between(400, 499) & (status != 429)
+    outcome = F.when(F.col("success"), "ok").when(refused, "refused").otherwise("gave_up")
+    return with_outcome(answers).withColumn("outcome", outcome)
+
+
 def choose_responses(responses: DataFrame) -> DataFrame:
     """Per (location_id, run_date): the latest successful fetch and the attempt counts."""
     rows = with_outcome(responses.select("response_id", "location_id", "run_date", "requested_at", "http_status", "body"))

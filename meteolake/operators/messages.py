@@ -26,9 +26,11 @@ from meteolake.functions.columns import (
     json_number,
     json_object,
     minute_timestamp,
+    natural_id,
     percent_to_fraction,
     strict_number,
 )
+from meteolake.operators.envelopes import entry_fields
 
 REJECT_REASONS = ("null_value", "empty_value", "malformed_json", "missing_id")
 
@@ -36,15 +38,15 @@ _JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 _JSON_DROP_NULLS = {"ignoreNullFields": "true"}
 
 
-def encode_record(feed: FeedSpec) -> Column:
-    """UTF-8 JSON of one unnested record, as message bytes.
+def encode_record(feed: FeedSpec, fields: dict[str, Column]) -> Column:
+    """UTF-8 JSON of one unnested record, given its ``fields`` by name, as message bytes.
 
     Core fields are always written (NULL as ``null``); ``<measure>_unit`` keys
     follow only for units the envelope states.
     """
-    core = F.to_json(F.struct(*[F.col(f) for f in feed.record_fields]), _JSON_KEEP_NULLS)
+    core = F.to_json(F.struct(*[fields[f].alias(f) for f in feed.record_fields]), _JSON_KEEP_NULLS)
     units = F.to_json(
-        F.struct(*[F.col("units")[m].alias(f"{m}_unit") for m in feed.unit_measures]),
+        F.struct(*[fields["units"][m].alias(f"{m}_unit") for m in feed.unit_measures]),
         _JSON_DROP_NULLS,
     )
     body = F.regexp_replace(core, r"\}$", "")
@@ -53,20 +55,33 @@ def encode_record(feed: FeedSpec) -> Column:
     return F.encode(text, "UTF-8")
 
 
-def to_messages(rows: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """Tag unnested records with their topic and encode them as keyless messages.
+def to_messages(parsed: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """Both feeds' records of parsed fetches, as keyless messages for their topics.
 
-    ``rows`` must carry ``id``. Output: topic, ``keep`` columns, pos, slot,
-    id, key (always NULL) and value.
+    Input carries the parsed envelope in ``env``. One pass makes the records
+    of both feeds, so each body is parsed once. Output: topic, ``keep``
+    columns, pos, slot, id, key (always NULL) and value.
     """
-    return rows.select(
-        F.lit(feed.topic).alias("topic"),
+    axes = [F.struct(F.lit(f.topic).alias("topic"), F.col("env")[f.section]["time"].alias("_slots")) for f in (HOURLY, DAILY)]
+    entries = (
+        parsed.select(*keep, "env", F.inline(F.array(*axes)))
+        .select(*keep, "env", "topic", F.posexplode_outer("_slots").alias("pos", "_slot"))
+        .where(F.col("pos").isNotNull())
+    )
+    hourly, daily = entry_fields(HOURLY), entry_fields(DAILY)
+    is_hourly = F.col("topic") == HOURLY.topic
+    feed = F.when(is_hourly, F.lit(HOURLY.name)).otherwise(F.lit(DAILY.name))
+    named = entries.withColumn("id", natural_id(feed, hourly["latitude"], hourly["longitude"], F.col("_slot")))
+    ident = {"id": F.col("id")}
+    value = F.when(is_hourly, encode_record(HOURLY, hourly | ident)).otherwise(encode_record(DAILY, daily | ident))
+    return named.select(
+        "topic",
         *keep,
-        "pos",
-        F.col(feed.time_field).alias("slot"),
+        F.col("pos").cast("int").alias("pos"),
+        F.col("_slot").alias("slot"),
         "id",
         F.lit(None).cast("binary").alias("key"),
-        encode_record(feed).alias("value"),
+        value.alias("value"),
     )
 
 

@@ -49,25 +49,15 @@ def build_messages(responses: DataFrame) -> DataFrame:
 
     Output: topic, response_id, pos, slot, id, key, value.
     """
-    parsed = envelopes.parse_envelope(responses.select("response_id", "body"))
-    out = []
-    for feed in (HOURLY, DAILY):
-        rows = envelopes.with_natural_id(envelopes.unnest(parsed, feed), feed)
-        out.append(messages.to_messages(rows, feed))
-    return out[0].unionByName(out[1])
+    return messages.to_messages(envelopes.parse_envelope(responses.select("response_id", "body")))
 
 
 def ingest_forecasts(spark: SparkSession, data_dir: str, topic_partitions: int = 8) -> DataFrame:
-    """Publish every saved fetch as records of the hourly and daily topics; returns the records.
-
-    The records are saved first, so that fetches are parsed once.
-    """
+    """Publish every saved fetch as records of the hourly and daily topics; returns the records."""
     pin_utc(spark)
-    built = build_messages(read_table(spark, data_dir, "forecast_responses")).drop("key")
+    built = build_messages(read_table(spark, data_dir, "forecast_responses"))
     path = new_run_dir(spark, "ingest_forecasts")
-    built.write.parquet(f"{path}/records")
-    records = spark.read.schema(built.schema).parquet(f"{path}/records")
-    append_to_folder(spark, records.select("topic", "value"), f"{path}/topics", topic_partitions)
+    records = append_to_folder(spark, built, path, topic_partitions)
     return records.select("topic", "response_id", "pos", "slot", "id", "value")
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteolake.feeds import HOURLY
+from meteolake.functions.columns import json_number
 from meteolake.operators import messages
 from meteolake.operators import topic_audit as A
 from meteolake.plans import pipeline
-from meteolake.session import pin_utc, read_table
+from meteolake.session import new_run_dir, pin_utc, read_table
+from meteolake.sources.topics import publish_to_folder, with_offsets
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,48 @@ def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
 
+def rekey_topics(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+    """Publish both topics again with their place as key, so that consumers get each place's records in order.
+
+    A record's place decides its partition; records without a usable place are
+    spread over all of them. Offsets follow publish time. Records are sorted by
+    partition and time across all tasks, so a busy place isn't left to one.
+    Returns each record's old and new position.
+    """
+    pin_utc(spark)
+    decoded = messages.decode(read_table(spark, data_dir, "topic_messages"), HOURLY)
+    m = F.col("_msg")
+    latitude, longitude = json_number(m["latitude"]), json_number(m["longitude"])
+    known = latitude.isNotNull() & longitude.isNotNull()
+    placed = decoded.select(
+        "topic",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.when(known, latitude).alias("latitude"),
+        F.when(known, longitude).alias("longitude"),
+        "timestamp",
+        "timestamp_type",
+        "value",
+    )
+    place = F.when(F.col("latitude").isNotNull(), F.xxhash64("latitude", "longitude"))
+    spread = F.coalesce(place, F.xxhash64("source_partition", "source_offset"))
+    keyed = placed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int")).withColumn(
+        "key", F.encode(F.concat(F.col("latitude").cast("string"), F.lit(","), F.col("longitude").cast("string")), "UTF-8")
+    )
+    order = ["topic", "partition", "timestamp", "source_partition", "source_offset"]
+    moved = with_offsets(keyed.repartitionByRange(*order).sortWithinPartitions(*order))
+    publish_to_folder(moved, new_run_dir(spark, "rekey_topics"))
+    return moved.select(
+        "topic",
+        "source_partition",
+        "source_offset",
+        "latitude",
+        "longitude",
+        F.col("partition").alias("new_partition"),
+        F.col("offset").alias("new_offset"),
+    )
+
+
 TOPIC_PARTITION_SUMMARY_SQL = """
 SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
        max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,

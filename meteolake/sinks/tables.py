@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.feeds import TABLE_SCHEMAS
+from meteolake.feeds import TABLE_SCHEMAS, conform
 from meteolake.session import read_or_empty
 
 PARTITION_COLUMNS = ("day", "load_id", "batch_id")
@@ -50,6 +50,28 @@ def ensure_table(spark: SparkSession, name: str, feed: str, location: str) -> bo
     return not existed
 
 
+def add_missing_columns(spark: SparkSession, name: str, feed: str) -> list[str]:
+    """Give an older table the columns that its feed has gained since; returns their names.
+
+    Stored rows have NULL there. A column stored with another type than the
+    feed's is an error, raised before anything is changed.
+    """
+    stored = {f.name.lower(): f.dataType for f in spark.table(name).schema}
+    schema = TABLE_SCHEMAS[feed]
+    changed = [
+        f"{f.name} is {stored[f.name].simpleString()}, the feed has {f.dataType.simpleString()}"
+        for f in schema
+        if stored.get(f.name, f.dataType) != f.dataType
+    ]
+    if changed:
+        raise ValueError(f"table {name} doesn't fit the {feed} feed: {'; '.join(changed)}")
+    missing = [f for f in schema if f.name not in stored]
+    if missing:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    return [f.name for f in missing]
+
+
 def day_column(feed: str):
     return F.to_date(F.col("time_ts")) if feed == "hourly" else F.col("date_ts")
 
@@ -91,6 +113,18 @@ def append_rows(rows: DataFrame, path: str, feed: str, load_id: str, batch_id: i
     write_batch_partitions(with_storage_columns(rows, feed, load_id, batch_id), path)
 
 
+def append_to_table(rows: DataFrame, name: str, feed: str, load_id: str) -> None:
+    """Append curated rows of ``feed`` to a catalog table, older ones included.
+
+    Columns are matched by name. The table first gains those of the feed that
+    it lacks; columns of its own are kept and are NULL in the new rows.
+    """
+    spark = rows.sparkSession
+    add_missing_columns(spark, name, feed)
+    fitted = conform(with_storage_columns(rows, feed, load_id, 0), spark.table(name).schema)
+    (by_day(fitted) if "day" in fitted.columns else fitted).write.insertInto(name)
+
+
 def write_days(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table by ``day``; returns its other columns, read back."""
     by_day(rows).write.partitionBy("day").parquet(path)

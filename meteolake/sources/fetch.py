@@ -6,15 +6,20 @@ at once. A failed call becomes a row with its error text; the run itself
 does not fail. The fetcher is injectable: any callable taking a request
 (a dict with at least ``location_id`` and ``url``) and returning
 ``(http_status, body, error)``.
+
+:func:`call_service` is for services that limit their callers: it keeps to a
+rate and to the waiting times that the service asks for.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Fetcher = Callable[[dict], tuple]
+# Takes a request and the number of this call; returns (http_status, body, error, retry_after_s).
+Service = Callable[[dict, int], tuple]
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -89,3 +96,96 @@ def fetch_all(requests: DataFrame, fetcher: Fetcher, tasks: int = 8, threads: in
     """Call ``fetcher`` for every request row; one output row per call."""
     spread = requests.select(F.col("location_id").cast("long"), "url").repartition(tasks)
     return spread.mapInPandas(lambda it: _fetch_batches(it, fetcher, threads), FETCH_SCHEMA)
+
+
+ANSWER_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("called_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("retry_after_s", T.DoubleType()),
+    ]
+)
+
+
+def http_service(timeout_s: float = 30.0) -> Service:
+    """One plain HTTPS GET of the request's ``url`` per call, with the seconds that ``Retry-After`` states."""
+
+    def call(request: dict, number: int) -> tuple:
+        try:
+            with urllib.request.urlopen(request["url"], timeout=timeout_s) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace"), None, None
+        except urllib.error.HTTPError as exc:
+            return exc.code, exc.read().decode("utf-8", errors="replace"), str(exc), retry_after(exc.headers.get("Retry-After"))
+
+    return call
+
+
+def retry_after(header: str | None) -> float | None:
+    """Seconds to wait by a ``Retry-After`` header, which holds seconds or an HTTP date."""
+    if header is None:
+        return None
+    if header.strip().isdigit():
+        return float(header)
+    try:
+        return max(0.0, parsedate_to_datetime(header).timestamp() - time.time())
+    except ValueError:
+        return None
+
+
+class Pace:
+    """Lets callers pass one at a time, ``interval`` seconds apart."""
+
+    def __init__(self, interval: float):
+        self.interval = interval
+        self.free_at = time.monotonic()
+        self.lock = threading.Lock()
+
+    def wait(self) -> None:
+        """Block until the caller's turn; a pause asked for meanwhile counts too."""
+        while True:
+            with self.lock:
+                now = time.monotonic()
+                if now >= self.free_at:
+                    self.free_at = now + self.interval
+                    return
+                left = self.free_at - now
+            time.sleep(left)
+
+    def pause(self, seconds: float) -> None:
+        with self.lock:
+            self.free_at = max(self.free_at, time.monotonic() + seconds)
+
+
+def call_service(
+    requests: DataFrame, service: Service, number: int, calls_per_second: float, tasks: int = 8, threads: int = 4
+) -> DataFrame:
+    """Call ``service`` once for every request; one row of ANSWER_SCHEMA per call.
+
+    Each of ``tasks`` tasks has an equal share of ``calls_per_second``, so all
+    together never exceed it. When the service asks for a wait, the whole task
+    waits. An error raised by ``service`` becomes the answer's error text.
+    """
+
+    def call_all(batches):
+        pace = Pace(tasks / calls_per_second)
+
+        def call(request: dict) -> tuple:
+            pace.wait()
+            called_at = pd.Timestamp.now(tz="UTC")
+            try:
+                status, body, error, wait_s = service(request, number)
+            except Exception as exc:
+                status, body, error, wait_s = None, None, f"{type(exc).__name__}: {exc}", None
+            if wait_s:
+                pace.pause(wait_s)
+            return request["request_id"], called_at, status, body, error, wait_s
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                answers = pd.DataFrame(list(pool.map(call, batch.to_dict("records"))), columns=ANSWER_SCHEMA.names)
+                yield answers.astype({"http_status": "Int32", "retry_after_s": "float64"})
+
+    return requests.repartition(tasks).mapInPandas(call_all, ANSWER_SCHEMA)

@@ -127,7 +127,7 @@ def test_random_ids_and_conform(spark):
     assert len(set(ids)) == len(ids) and all(len(i) == 36 for i in ids)
     from meteolake.feeds import HOURLY_TABLE_SCHEMA, conform
 
-    shaped = conform(rows.withColumn("extra", F.lit(1)), "hourly")
+    shaped = conform(rows.withColumn("extra", F.lit(1)), HOURLY_TABLE_SCHEMA)
     assert [(f.name, f.dataType) for f in shaped.schema.fields] == [
         (f.name, f.dataType) for f in HOURLY_TABLE_SCHEMA.fields
     ]

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteolake.feeds import HOURLY_TABLE_SCHEMA
 from meteolake.operators import messages
 from meteolake.plans import tables
 from meteolake.session import new_run_dir, read_table
 from meteolake.sinks.merged import MergedTable
-from meteolake.sinks.tables import compact_day_partitions, ensure_table, with_storage_columns
+from meteolake.sinks.tables import (
+    add_missing_columns, append_to_table, compact_day_partitions, ensure_table, with_storage_columns,
+)
 from tests.compare import duck, rows_of_spark, rows_of_sql
 
 
@@ -176,3 +179,25 @@ def test_merged_table_follows_its_versions(spark):
     assert rows() == found
     rewritten = spark.read.parquet(f"{table.path}/rows").where("written = 1").select("bucket").distinct().count()
     assert rewritten <= 4
+
+
+def test_older_table_gains_columns_and_keeps_its_rows(spark):
+    """Made-up rows: a table without two of the feed's columns and with one of its own."""
+    name = f"older_{uuid.uuid4().hex[:8]}"
+    older = [f for f in HOURLY_TABLE_SCHEMA if f.name not in ("cloud_cover", "precipitation")]
+    stored = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in reversed(older)], F.lit("mine").alias("note"))
+    stored.withColumn("id", F.lit("old")).write.option("path", new_run_dir(spark, "test_older")).saveAsTable(name)
+    new = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in HOURLY_TABLE_SCHEMA])
+    append_to_table(new.withColumns({"id": F.lit("new"), "cloud_cover": F.lit(0.5)}), name, "hourly", "load")
+    got = {r.id: (r.cloud_cover, r.precipitation, r.note) for r in spark.table(name).collect()}
+    assert got == {"old": (None, None, "mine"), "new": (0.5, None, None)}
+    assert add_missing_columns(spark, name, "hourly") == []
+
+
+def test_changed_type_stops_the_load_before_any_change(spark):
+    name = f"changed_{uuid.uuid4().hex[:8]}"
+    path = new_run_dir(spark, "test_changed")
+    spark.sql("SELECT 'a' AS id, 'warm' AS temperature_2m").write.option("path", path).saveAsTable(name)
+    with pytest.raises(ValueError, match="temperature_2m is string"):
+        add_missing_columns(spark, name, "hourly")
+    assert spark.table(name).columns == ["id", "temperature_2m"]
