@@ -174,6 +174,28 @@ def rejects(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     return rejected_rows(decode(messages, feed))
 
 
+def recoverable(decoded: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Rejected records of one feed, with the table row of those that only lack an id.
+
+    Output: the rejects columns and ``row``, with the record's natural id; it
+    is NULL for a record that is unusable or lacks its coordinates or time.
+    """
+    m = F.col("_msg")
+    row = F.struct(*curated_columns(feed))
+    ident = natural_id(feed.name, row["latitude"], row["longitude"], m[feed.time_field])
+    slot = row["time_ts"] if feed.name == HOURLY.name else row["date_ts"]
+    whole = row["latitude"].isNotNull() & row["longitude"].isNotNull() & slot.isNotNull()
+    usable = (F.col("_reason") == "missing_id") & whole
+    return decoded.where(F.col("_reason").isNotNull()).select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("_reason").alias("reason"),
+        F.col("value").cast("string").alias("payload"),
+        F.when(usable, row.withField("id", ident)).alias("row"),
+    )
+
+
 def feed_messages(topic_frame: DataFrame, feed: FeedSpec) -> DataFrame:
     """The records of one feed's topic."""
     return topic_frame.where(F.col("topic") == F.lit(feed.topic))

@@ -19,8 +19,8 @@ from meteolake.functions.columns import (
     percent_to_fraction,
 )
 from meteolake.operators import envelopes, messages
-from meteolake.session import new_run_dir, pin_utc, read_table
-from meteolake.sinks.tables import append_rows, read_data_columns
+from meteolake.session import new_run_dir, pin_utc, read_table, saved
+from meteolake.sinks.tables import append_rows, read_data_columns, write_batch_partitions
 from meteolake.sources.topics import append_to_folder
 
 
@@ -130,6 +130,26 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
+def recover_rejected_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load rejected records that only lack an id after all, under a new one; returns what became of each.
+
+    Recovered rows are appended to the tables under ``root``, and the rest are
+    left in its rejects table. Running the job again over the same topics
+    replaces both with the same rows.
+    """
+    pin_utc(spark)
+    root = root or new_run_dir(spark, "recover_rejected_records")
+    frame = read_table(spark, data_dir, "topic_messages")
+    fates = []
+    for feed in (HOURLY, DAILY):
+        rejected = saved(messages.recoverable(messages.decode(messages.feed_messages(frame, feed), feed), feed))
+        recovered = F.col("row").isNotNull()
+        append_rows(rejected.where(recovered).select("row.*"), f"{root}/{feed.name}", feed.name, "recovered")
+        write_batch_partitions(rejected.where(~recovered).drop("row"), f"{root}/rejects", ("topic",))
+        fates.append(rejected.select("topic", "partition", "offset", recovered.alias("recovered"), F.col("row.id").alias("id")))
+    return fates[0].unionByName(fates[1])
+
+
 # A JSON number as text, the only text a measure cell accepts.
 _NUM = r"'^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
 
@@ -277,6 +297,25 @@ SELECT {_natural_id_sql("hourly", "time")} AS id, strftime(ts, '%d/%m/%Y') AS ti
   surface_pressure, cloud_cover / 100.0 AS cloud_cover, wind_speed_10m
 FROM t"""
 
+RECOVER_REJECTED_RECORDS_SQL = f"""
+WITH {MESSAGE_CTE},
+r AS (
+  SELECT topic, "partition", "offset", reason,
+    {_sql_number(_field("latitude"))} AS latitude, {_sql_number(_field("longitude"))} AS longitude,
+    CASE topic WHEN 'weather_hourly' THEN {_field("time")} ELSE {_field("date")} END AS slot
+  FROM (SELECT * REPLACE (CASE WHEN reason = 'missing_id' THEN v END AS v) FROM msg WHERE reason IS NOT NULL)
+),
+d AS (
+  SELECT *, reason = 'missing_id' AND latitude IS NOT NULL AND longitude IS NOT NULL AND
+    CASE topic WHEN 'weather_hourly' THEN {_minute_ts_sql("slot")} IS NOT NULL
+      ELSE regexp_matches(slot, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(slot, '%Y-%m-%d') IS NOT NULL END AS good
+  FROM r
+)
+SELECT topic, "partition", "offset", coalesce(good, false) AS recovered,
+  CASE WHEN good AND topic = 'weather_hourly' THEN {_natural_id_sql("hourly", "slot")}
+       WHEN good THEN {_natural_id_sql("daily", "slot")} END AS id
+FROM d"""
+
 # Loadable hourly records with their publish stamp.
 STAMPED_HOURLY_CTE = f"""
 {MESSAGE_CTE.strip()},
