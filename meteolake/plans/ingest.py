@@ -20,11 +20,14 @@ from meteolake.operators import fetches
 from meteolake.operators.envelopes import envelope_summary
 from meteolake.operators.fetches import with_call_outcome
 from meteolake.plans.pipeline import build_messages
-from meteolake.session import read_or_empty, saved
+from meteolake.session import read_or_empty, saved, setting
 from meteolake.sinks.tables import write_batch_partitions
 from meteolake.sources.fetch import ANSWER_SCHEMA, Fetcher, Service, call_service, fetch_all, http_fetcher
 from meteolake.sources.topics import append_to_folder, publish_to_kafka
 
+# Bytes of requests that a task takes in at once; requests may carry large values for the service.
+REQUEST_BYTES = 4 << 20
+
 PUBLISHED = "response_id long, published_on date, hourly_records long, daily_records long, batch_id long"
 
 
@@ -157,7 +160,8 @@ def fetch_until_answered(
     while not todo.isEmpty():
         call += 1
         path = f"{answers_path}/call={call}"
-        call_service(todo, service, call, calls_per_second, tasks, threads).write.parquet(path)
+        with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(REQUEST_BYTES)):
+            call_service(todo, service, call, calls_per_second, tasks, threads).write.parquet(path)
         answers = with_call_outcome(spark.read.schema(ANSWER_SCHEMA).parquet(path))
         unanswered = answers.where(F.col("outcome") == "gave_up").select("request_id")
         todo = saved(todo.where(F.col("max_calls") > call).join(unanswered, "request_id", "left_semi"))

@@ -5,7 +5,8 @@ service from a small thread pool, so at most ``tasks * threads`` calls run
 at once. A failed call becomes a row with its error text; the run itself
 does not fail. The fetcher is injectable: any callable taking a request
 (a dict with at least ``location_id`` and ``url``) and returning
-``(http_status, body, error)``.
+``(http_status, body, error)``. A task holds few answers at a time, however
+many requests it has.
 
 :func:`call_service` is for services that limit their callers: it keeps to a
 rate and to the waiting times that the service asks for.
@@ -17,9 +18,10 @@ import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from email.utils import parsedate_to_datetime
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +32,9 @@ Fetcher = Callable[[dict], tuple]
 # Takes a request and the number of this call; returns (http_status, body, error, retry_after_s).
 Service = Callable[[dict, int], tuple]
 
+# Answers that a task hands on together.
+ANSWERS_AT_ONCE = 16
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.LongType()),
@@ -63,33 +68,40 @@ def http_fetcher(timeout_s: float = 30.0, retries: int = 2, backoff_s: float = 1
     return fetch
 
 
-def _fetch_batches(batches, fetcher: Fetcher, threads: int):
+def _call_each(batches: Iterable[pd.DataFrame], call: Callable[[dict], tuple], threads: int) -> Iterator[tuple]:
+    """The answer to every request as it arrives; two requests per thread are under way or next."""
+    under_way = set()
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for pdf in batches:
-            requests = pdf.to_dict("records")
-
-            def call(req):
-                started = time.time()
-                stamp = pd.Timestamp.now(tz="UTC")
-                try:
-                    status, body, error = fetcher(req)
-                except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                elapsed = int((time.time() - started) * 1000)
-                return {
-                    "location_id": req["location_id"],
-                    "url": req["url"],
-                    "requested_at": stamp,
-                    "http_status": status,
-                    "elapsed_ms": elapsed,
-                    "body": body,
-                    "error": error,
-                }
-
-            out = pd.DataFrame(list(pool.map(call, requests)), columns=[f.name for f in FETCH_SCHEMA.fields])
-            out["http_status"] = out["http_status"].astype("Int32")
-            out["elapsed_ms"] = out["elapsed_ms"].astype("Int32")
-            yield out
+        for batch in batches:
+            for request in batch.to_dict("records"):
+                if len(under_way) >= 2 * threads:
+                    done, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                    yield from (answer.result() for answer in done)
+                under_way.add(pool.submit(call, request))
+        yield from (answer.result() for answer in as_completed(under_way))
+
+
+def _answer_frames(
+    batches: Iterable[pd.DataFrame], call: Callable[[dict], tuple], threads: int, schema: T.StructType
+) -> Iterator[pd.DataFrame]:
+    """The answers as frames of ``schema``, each handed on as soon as it is full."""
+    for answers in batched(_call_each(batches, call, threads), ANSWERS_AT_ONCE):
+        yield pd.DataFrame(list(answers), columns=schema.names)
+
+
+def _fetch_batches(batches, fetcher: Fetcher, threads: int):
+    def call(req: dict) -> tuple:
+        started = time.time()
+        stamp = pd.Timestamp.now(tz="UTC")
+        try:
+            status, body, error = fetcher(req)
+        except Exception as exc:
+            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+        elapsed = int((time.time() - started) * 1000)
+        return req["location_id"], req["url"], stamp, status, elapsed, body, error
+
+    for out in _answer_frames(batches, call, threads, FETCH_SCHEMA):
+        yield out.astype({"http_status": "Int32", "elapsed_ms": "Int32"})
 
 
 def fetch_all(requests: DataFrame, fetcher: Fetcher, tasks: int = 8, threads: int = 4) -> DataFrame:
@@ -183,9 +195,7 @@ def call_service(
                 pace.pause(wait_s)
             return request["request_id"], called_at, status, body, error, wait_s
 
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
-                answers = pd.DataFrame(list(pool.map(call, batch.to_dict("records"))), columns=ANSWER_SCHEMA.names)
-                yield answers.astype({"http_status": "Int32", "retry_after_s": "float64"})
+        for answers in _answer_frames(batches, call, threads, ANSWER_SCHEMA):
+            yield answers.astype({"http_status": "Int32", "retry_after_s": "float64"})
 
     return requests.repartition(tasks).mapInPandas(call_all, ANSWER_SCHEMA)

@@ -1,5 +1,6 @@
 """Fetching from a service that limits its callers; the stand-ins are made up for the tests."""
 
+import resource
 import time
 
 from pyspark.sql import functions as F
@@ -46,6 +47,27 @@ def test_a_wait_that_the_service_asks_for_holds_back_the_task(spark):
     assert all(b - a >= 0.29 for a, b in zip(at, at[1:]))
 
 
+def test_tasks_hold_few_requests_and_answers(spark):
+    """Made-up requests of 1 MB each, answered in kind by one task, which must not hold them all."""
+
+    def held_mb():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * resource.getpagesize() / 1e6
+
+    def service(request, number):
+        return 503, request["text"] + ".", str(held_mb()), None
+
+    idle = call_service(spark.range(40).withColumnRenamed("id", "request_id"), lambda r, n: (503, None, str(held_mb()), 0.01), 1, 1e6, tasks=4)
+    before = max(float(r.error) for r in idle.collect())
+    text = F.repeat(F.lit("x"), 1_000_000)
+    requests = spark.range(300).select(F.col("id").alias("request_id"), F.lit(1).alias("max_calls"), text.alias("text"))
+    path = new_run_dir(spark, "test_held")
+    assert fetch_until_answered(spark, requests, service, path, 1e6, tasks=1).where("calls = 1").count() == 300
+    answers = spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    assert answers.where(F.length("body") == 1_000_001).count() == 300
+    assert max(float(r.error) for r in answers.select("error").collect()) - before < 150
+
+
 def test_retry_after_header():
     assert retry_after("120") == 120.0 and retry_after(None) is None and retry_after("soon") is None
     later = time.strftime("%a, %d %b %Y %H:%M:%S GMT", time.gmtime(time.time() + 60))
